@@ -104,15 +104,18 @@ def write_csv(df: DataFrame, path: str, replace: bool = True) -> None:
     df.write.mode("overwrite" if replace else "errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def write_json_chunks(df: DataFrame, path: str, chunk_cols: list[str], max_records: int) -> None:
-    """Write JSON Lines, one folder per chunk key and at most ``max_records`` per file.
+def write_json_chunks(df: DataFrame, path: str, chunk_cols: list[str], max_records: int, order: str = "pos") -> None:
+    """Write JSON Lines (column ``value`` holds each record's JSON text).
 
-    Errors raise: nothing is swallowed.
+    One folder per chunk key, records in ``order`` and at most ``max_records``
+    per file.  Errors raise: nothing is swallowed.
     """
     (
         df.repartition(*chunk_cols)
+        .sortWithinPartitions(*chunk_cols, order)
+        .select(*chunk_cols, "value")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records)
         .partitionBy(*chunk_cols)
-        .json(path)
+        .text(path)
     )

@@ -77,7 +77,7 @@ def parse_rows(data: bytes, row_tag: str | None, lower_keys: bool = False):
     return rows
 
 
-def _rows_stream(batches, row_tag, lower_keys):
+def _rows_stream(batches, row_tag, lower_keys, tag_col=None):
     schema = pa.schema(
         [
             ("rel_path", pa.string()),
@@ -108,9 +108,10 @@ def _rows_stream(batches, row_tag, lower_keys):
 
     for batch in batches:
         d = batch.to_pydict()
-        for path, day, member, data in zip(d["rel_path"], d["load_date"], d["member"], d["content"]):
+        tags = d[tag_col] if tag_col else [row_tag] * len(d["rel_path"])
+        for path, day, member, data, tag in zip(d["rel_path"], d["load_date"], d["member"], d["content"], tags):
             try:
-                rows = parse_rows(data or b"", row_tag, lower_keys)
+                rows = parse_rows(data or b"", tag, lower_keys)
             except Exception as exc:
                 add(path, day, member, None, None, "malformed", str(exc)[:500])
                 continue
@@ -122,7 +123,7 @@ def _rows_stream(batches, row_tag, lower_keys):
         yield flush()
 
 
-def xml_rows(docs: DataFrame, row_tag: str | None, lower_keys: bool = False) -> DataFrame:
+def xml_rows(docs: DataFrame, row_tag: str | None, lower_keys: bool = False, tag_col: str | None = None) -> DataFrame:
     """Row elements of XML documents.
 
     ``docs`` has rel_path, load_date, member and content (one XML document per
@@ -130,9 +131,11 @@ def xml_rows(docs: DataFrame, row_tag: str | None, lower_keys: bool = False) ->
     (map of child tag to text; empty children are null, the last repeated child
     wins, attributes are ignored), status ('ok' or 'malformed') and error.
     A malformed document gives one row with status 'malformed' and no fields.
+    With ``tag_col`` each document's row tag is read from that column.
     """
-    src = docs.select("rel_path", "load_date", "member", "content")
-    return src.mapInArrow(lambda it: _rows_stream(it, row_tag, lower_keys), ROWS_SCHEMA)
+    cols = ["rel_path", "load_date", "member", "content"] + ([tag_col] if tag_col else [])
+    src = docs.select(*cols)
+    return src.mapInArrow(lambda it: _rows_stream(it, row_tag, lower_keys, tag_col), ROWS_SCHEMA)
 
 
 def rows_ok(rows: DataFrame) -> DataFrame:
