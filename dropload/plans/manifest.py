@@ -281,3 +281,25 @@ SELECT d.load_date, r.feed, coalesce(c.files, 0)::BIGINT AS files, coalesce(c.by
        coalesce(c.files, 0) = 0 AS missing
 FROM d CROSS JOIN feed_rules r LEFT JOIN c ON c.load_date = d.load_date AND c.feed = r.feed
 """
+
+
+def delivery_integrity_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Every delivered file classified as ok, empty, short or unreadable."""
+    from dropload.sources.drop import deliveries
+    from dropload.sources.integrity import integrity
+
+    return integrity(deliveries(spark, f"{tables.rstrip('/')}/drop_files.parquet")).select(
+        "rel_path", "load_date", "bytes", "status"
+    )
+
+
+def run_delivery_quarantine(spark: SparkSession, tables: str, quarantine: str) -> DataFrame:
+    """Move files whose status is not ok, with their bytes, to a quarantine table by load_date."""
+    from dropload.sinks.writers import write_snapshot
+    from dropload.sources.drop import deliveries
+    from dropload.sources.integrity import integrity
+
+    files = deliveries(spark, f"{tables.rstrip('/')}/drop_files.parquet")
+    bad = integrity(files, keep_bad=True).filter(F.col("status") != "ok")
+    write_snapshot(bad.select(*KEYS, "status", "length", "content"), quarantine)
+    return spark.read.parquet(quarantine).drop("content")

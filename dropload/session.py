@@ -29,5 +29,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def load_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as Parquet under the folder ``tables``."""
-    return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as Parquet under the folder ``tables``.
+
+    The delivery table honours the load days set with ``sources.drop.load_days``.
+    """
+    df = spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
+    if name == "drop_files":
+        from dropload.sources.drop import scoped
+
+        df = scoped(spark, df)
+    return df

@@ -14,6 +14,8 @@ small, falling back to a shuffle only beyond that bound.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,32 @@ from dropload.operators.lookup import MAX_BROADCAST_ROWS
 
 KEYS = ["rel_path", "load_date"]
 _SRC = ["_src_file", "_src_row"]
+_DAYS_CONF = "spark.dropload.loadDates"
+
+
+@contextmanager
+def load_days(spark: SparkSession, days):
+    """Restrict every delivery read inside the block to the given load days.
+
+    The restriction is a ``load_date IN (...)`` filter on the scan, which
+    Parquet receives as a pushed filter (and a partitioned drop table prunes).
+    """
+    prev = spark.conf.get(_DAYS_CONF, None)
+    spark.conf.set(_DAYS_CONF, ",".join(str(d) for d in days))
+    try:
+        yield
+    finally:
+        if prev is None:
+            spark.conf.unset(_DAYS_CONF)
+        else:
+            spark.conf.set(_DAYS_CONF, prev)
+
+
+def scoped(spark: SparkSession, drop: DataFrame) -> DataFrame:
+    days = spark.conf.get(_DAYS_CONF, None)
+    if not days:
+        return drop
+    return drop.filter(F.col("load_date").isin([F.lit(d).cast("date") for d in days.split(",")]))
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -30,7 +58,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     The tag (file and row index) lets later steps tell copies of a listing row
     apart without comparing payloads.
     """
-    df = spark.read.parquet(path)
+    df = scoped(spark, spark.read.parquet(path))
     return df.select(
         "*",
         F.col("_metadata.file_path").alias("_src_file"),
