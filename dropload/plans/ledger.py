@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropload.plans.manifest import classify, listing
-from dropload.session import load_table
+from dropload.session import load_table, path_exists
 from dropload.sources.drop import distinct_payloads, read_deliveries
 
 KEYS = ["rel_path", "load_date"]
@@ -120,10 +120,7 @@ def copy_fetch(files: DataFrame) -> DataFrame:
 
 
 def _committed(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except Exception:
-        return None
+    return spark.read.parquet(target) if path_exists(spark, target) else None
 
 
 def run_feed_landing(

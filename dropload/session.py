@@ -39,3 +39,10 @@ def load_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
         df = scoped(spark, df)
     return df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
