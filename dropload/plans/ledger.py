@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropload.plans import manifest
 from dropload.plans.manifest import classify, listing
 from dropload.session import load_table, path_exists
 from dropload.sources.drop import distinct_payloads, read_deliveries
@@ -180,3 +181,46 @@ g AS (SELECT rel_path, load_date, count(DISTINCT attempt)::INTEGER AS attempts,
 SELECT g.rel_path, g.load_date, g.attempts, l.status AS last_status, l.error AS last_error
 FROM g JOIN l ON l.rel_path = g.rel_path AND l.load_date = g.load_date AND l.attempt = g.top
 """
+
+FETCH_ATTEMPT_SUMMARY_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (rel_path, load_date, attempt) * FROM fetch_log),
+f AS (SELECT rel_path, load_date, count(*) AS rows, sum(CASE WHEN status = 'ok' THEN 0 ELSE 1 END) AS failures,
+             bool_or(status = 'ok') AS any_ok, bool_or(status = 'ok' AND attempt = 1) AS first_ok, max(attempt) AS top
+      FROM l GROUP BY rel_path, load_date),
+m AS (SELECT f.*, (SELECT r.feed FROM {manifest.FEED_REGEX_SQL} r WHERE regexp_full_match(f.rel_path, r.re)
+                   ORDER BY r.position LIMIT 1) AS feed FROM f)
+SELECT feed, count(*) AS files, sum(rows)::BIGINT AS attempts, sum(failures)::BIGINT AS failures,
+       sum(CASE WHEN first_ok THEN 1 ELSE 0 END)::BIGINT AS first_try,
+       sum(CASE WHEN any_ok AND NOT first_ok THEN 1 ELSE 0 END)::BIGINT AS after_retry,
+       sum(CASE WHEN any_ok THEN 0 ELSE 1 END)::BIGINT AS never, max(top)::INTEGER AS max_attempt
+FROM m GROUP BY feed
+"""
+
+LANDING_LEDGER_RECONCILE_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (rel_path, load_date, attempt) * FROM fetch_log),
+g AS (SELECT rel_path, load_date, bool_or(status = 'ok') AS logged_ok,
+             max(CASE WHEN status = 'ok' THEN bytes END) AS ok_bytes FROM l GROUP BY rel_path, load_date),
+d AS (SELECT DISTINCT ON (rel_path, load_date) rel_path, load_date, octet_length(content)::BIGINT AS present_bytes,
+             EXISTS (SELECT 1 FROM {manifest.FEED_REGEX_SQL} r WHERE regexp_full_match(rel_path, r.re)) AS matched
+      FROM drop_files),
+u AS (SELECT coalesce(g.rel_path, d.rel_path) AS rel_path, coalesce(g.load_date, d.load_date) AS load_date,
+             coalesce(g.logged_ok, false) AS logged_ok, g.ok_bytes, d.present_bytes,
+             g.rel_path IS NOT NULL AS in_log, coalesce(d.matched, false) AS matched
+      FROM g FULL OUTER JOIN d ON g.rel_path = d.rel_path AND g.load_date = d.load_date)
+SELECT rel_path, load_date,
+  CASE WHEN NOT logged_ok AND present_bytes IS NULL THEN 'failed'
+       WHEN NOT logged_ok THEN 'landed_without_ok'
+       WHEN present_bytes IS NULL THEN 'ok_but_missing'
+       WHEN ok_bytes IS NULL OR ok_bytes > present_bytes THEN 'short' END AS state,
+  ok_bytes, present_bytes
+FROM u WHERE (in_log OR matched)
+  AND NOT (logged_ok AND present_bytes IS NOT NULL AND ok_bytes IS NOT NULL AND ok_bytes <= present_bytes)
+"""
+
+FEED_LANDING_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (rel_path, load_date) rel_path, load_date, content FROM drop_files)
+SELECT load_date, rel_path,
+  (SELECT r.feed FROM {manifest.FEED_REGEX_SQL} r WHERE regexp_full_match(f.rel_path, r.re) ORDER BY r.position LIMIT 1) AS feed,
+  octet_length(content)::BIGINT AS length, md5(content) AS md5
+FROM f WHERE EXISTS (SELECT 1 FROM {manifest.FEED_REGEX_SQL} r WHERE regexp_full_match(f.rel_path, r.re))
+"""
