@@ -21,7 +21,8 @@ from dropload.plans.xmlfeeds import CUSTOMER_COLUMNS, CUSTOMERS_PATTERN, build_c
 CURRENT_COLUMNS = ["cli_rzs", "cli_cgc", "cli_cep", "cli_est", "conta_matriz", "distribuidoraid", "status", "ativo",
                    "vnd_cod"]
 TRACKED = ["cli_rzs", "cli_cgc", "cli_cep", "conta_matriz", "distribuidoraid", "status"]
-VERSION_ORDER = [F.col("load_date").desc(), F.col("rel_path").desc(), F.col("member").desc(), F.col("row_no").desc()]
+def version_order() -> list:
+    return [F.col("load_date").desc(), F.col("rel_path").desc(), F.col("member").desc(), F.col("row_no").desc()]
 
 
 def customer_versions(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,7 +32,7 @@ def customer_versions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_master(versions: DataFrame) -> DataFrame:
-    cur = latest_by(versions, ["codigo"], VERSION_ORDER)
+    cur = latest_by(versions, ["codigo"], version_order())
     return cur.select("codigo", "load_date", *CURRENT_COLUMNS)
 
 
@@ -43,7 +44,7 @@ def customer_history_scd(spark: SparkSession, tables: str) -> DataFrame:
     """Validity-dated versions: a new version opens only when a tracked value changes."""
     from pyspark.sql import Window
 
-    daily = latest_by(customer_versions(spark, tables), ["codigo", "load_date"], VERSION_ORDER[1:])
+    daily = latest_by(customer_versions(spark, tables), ["codigo", "load_date"], version_order()[1:])
     by_day = Window.partitionBy("codigo").orderBy("load_date")
     same = None
     for c in TRACKED:

@@ -9,14 +9,15 @@ from dropload.operators.latest import latest_by
 from dropload.plans.customers import customer_master_current
 from dropload.plans.xmlfeeds import REPRESENTATIVE_PATTERN, RECEIVABLES_PATTERN, build_receivables, ok_rows
 
-DOC_ORDER = [F.col("load_date").desc(), F.col("rel_path").desc(), F.col("member").desc(), F.col("row_no").desc()]
+def doc_order() -> list:
+    return [F.col("load_date").desc(), F.col("rel_path").desc(), F.col("member").desc(), F.col("row_no").desc()]
 
 
 def receivables_current(spark: SparkSession, tables: str) -> DataFrame:
     """Latest delivered version of each receivable code (the code compared as text)."""
     rows = build_receivables(ok_rows(spark, tables, RECEIVABLES_PATTERN, "duplicatas"), keep_member=True)
     rows = rows.filter(F.col("codigo_text").isNotNull() & (F.col("codigo_text") != ""))
-    cur = latest_by(rows, ["codigo_text"], DOC_ORDER)
+    cur = latest_by(rows, ["codigo_text"], doc_order())
     return cur.select(
         F.col("codigo_text").alias("codigo"), "load_date", "duplicata", "cliente", "valororiginal", "dataemissao",
         "datavencimento", "distribuidoraid",
@@ -46,5 +47,5 @@ def representative_assignment_current(spark: SparkSession, tables: str) -> DataF
         "load_date", "rel_path", "member", "row_no", f["cliente"].alias("cliente"),
         f["distribuidoraid"].alias("distribuidoraid"), f["vnd_cod"].alias("vnd_cod"), f["data_ini"].alias("data_ini"),
     ).filter(F.col("cliente").isNotNull() & F.col("distribuidoraid").isNotNull())
-    cur = latest_by(rows, ["cliente", "distribuidoraid"], [F.col("data_ini").desc_nulls_last(), *DOC_ORDER])
+    cur = latest_by(rows, ["cliente", "distribuidoraid"], [F.col("data_ini").desc_nulls_last(), *doc_order()])
     return cur.select("cliente", "distribuidoraid", "vnd_cod", "data_ini", "load_date")

@@ -44,11 +44,12 @@ def sales_latest_deliveries(spark: SparkSession, tables: str) -> DataFrame:
 def stock_position_latest(spark: SparkSession, tables: str) -> DataFrame:
     recs = history_records(spark, tables, STOCK_PATTERN, STOCK_FIELDS, latest_only=False)
     recs = recs.filter(F.col("PROD_COD").isNotNull() & F.col("DISTRIBUIDORAID").isNotNull())
-    cur = latest_by(recs, ["DISTRIBUIDORAID", "PROD_COD"], POSITION_ORDER)
+    cur = latest_by(recs, ["DISTRIBUIDORAID", "PROD_COD"], position_order())
     return cur.select("DISTRIBUIDORAID", "PROD_COD", "DATA", "QTDE", "TRANSITO")
 
 
-POSITION_ORDER = [F.col("DATA").desc_nulls_last(), F.col("load_date").desc(), F.col("rel_path").desc(),
+def position_order() -> list:
+    return [F.col("DATA").desc_nulls_last(), F.col("load_date").desc(), F.col("rel_path").desc(),
                   F.col("member").desc(), F.col("pos").desc()]
 
 
