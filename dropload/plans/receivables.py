@@ -49,3 +49,24 @@ def representative_assignment_current(spark: SparkSession, tables: str) -> DataF
     ).filter(F.col("cliente").isNotNull() & F.col("distribuidoraid").isNotNull())
     cur = latest_by(rows, ["cliente", "distribuidoraid"], [F.col("data_ini").desc_nulls_last(), *doc_order()])
     return cur.select("cliente", "distribuidoraid", "vnd_cod", "data_ini", "load_date")
+
+
+def receivables_aging(spark: SparkSession, tables: str) -> DataFrame:
+    """Current receivables by distributor and days-overdue bucket as of the last load day.
+
+    The due date is ``datavencimento`` read as yyyymmdd; buckets are
+    'not_due', '1-30', '31-60', '61-90', 'over_90' and 'unknown' (no valid due date).
+    """
+    from dropload.session import load_table
+
+    last = load_table(spark, tables, "drop_files").agg(F.max("load_date").alias("d")).first()["d"]
+    cur = receivables_current(spark, tables)
+    due = F.try_to_date(F.col("datavencimento").cast("string"), "yyyyMMdd")
+    late = F.datediff(F.lit(last), due)
+    bucket = (
+        F.when(due.isNull(), "unknown").when(late <= 0, "not_due").when(late <= 30, "1-30")
+        .when(late <= 60, "31-60").when(late <= 90, "61-90").otherwise("over_90")
+    )
+    return cur.groupBy("distribuidoraid", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("receivables"), F.sum("valororiginal").alias("total")
+    )

@@ -96,3 +96,32 @@ def stock_qty_quantiles_approx(spark: SparkSession, tables: str, accuracy: int =
         F.count(F.lit(1)).alias("n"), F.percentile_approx("q", [0.5, 0.95], accuracy).alias("p")
     )
     return agg.select("DISTRIBUIDORAID", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"))
+
+
+def potential_vs_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales potential per territory and month against units actually sold there.
+
+    Potential comes from the sales-potential CSV deliveries (header lines
+    skipped, each file counted from its latest delivery); sales from
+    ``sales_by_territory_month``.  Territory codes are compared without the
+    snapshot's padding.  ``coverage`` is sold over potential units.
+    """
+    from pyspark.sql import Window
+
+    from dropload.plans.textfeeds import potential_lines
+
+    lines = potential_lines(spark, tables).filter(F.col("_c0") != "BRICK")
+    last = Window.partitionBy("rel_path")
+    lines = lines.withColumn("_last", F.max("load_date").over(last)).filter(F.col("load_date") == F.col("_last"))
+    pot = lines.groupBy(F.col("_c0").alias("brick"), F.col("_c3").alias("month")).agg(
+        F.sum(decimal_text(F.col("_c4"))).alias("potential_units"),
+        F.sum(decimal_text(F.col("_c5"))).alias("potential_value"),
+    )
+    sold = sales_by_territory_month(spark, tables).filter(F.col("brick").isNotNull()).select(
+        F.rtrim(F.col("brick")).alias("brick"), "month", F.col("qtde").alias("sold_units"), F.col("valor").alias("sold_value")
+    )
+    j = pot.join(sold, ["brick", "month"], "full_outer")
+    return j.select(
+        "brick", "month", "potential_units", "sold_units", "potential_value", "sold_value",
+        (F.col("sold_units") / F.col("potential_units")).alias("coverage"),
+    )

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from dropload.functions.values import decimal_text, int32_text, int64_text
 from dropload.sinks.writers import write_snapshot
-from dropload.sources.archives import archive_failures, expand_zip, members_ok
+from dropload.sources.archives import expand_zip, members_ok
 from dropload.sources.drop import deliveries
-from dropload.sources.xmldocs import document_failures, field, is_xml_member, rows_ok, xml_audit, xml_rows
+from dropload.sources.xmldocs import archive_xml_rows, document_failures, is_xml_member, rows_ok, xml_audit, xml_rows
 
 COST_PATTERN = "/comissao/tabela_zfat_*.zip"
 MIN_PRICE_PATTERN = "/comissao/tabela_zptl_ZV12_*.zip"
@@ -65,15 +65,13 @@ def archive_members(spark: SparkSession, tables: str, pattern: str, where=None)
 
 def xml_feed_rows(spark: SparkSession, tables: str, pattern: str, row_tag: str) -> DataFrame:
     """Row maps (status included) of the '.xml' members of a zipped feed."""
-    members = members_ok(archive_members(spark, tables, pattern))
-    return xml_rows(members.filter(is_xml_member(F.col("member"))), row_tag)
+    files = deliveries(spark, f"{tables.rstrip('/')}/drop_files.parquet", pattern=pattern)
+    return archive_xml_rows(files, row_tag)
 
 
 def xml_feed_failures(spark: SparkSession, tables: str, pattern: str, row_tag: str) -> DataFrame:
     """Unreadable archives and malformed documents of a zipped feed."""
-    archives = archive_failures(archive_members(spark, tables, pattern)).withColumn("member", F.lit(None).cast("string"))
-    docs = document_failures(xml_feed_rows(spark, tables, pattern, row_tag))
-    return archives.select("rel_path", "load_date", "member", "status", "error").unionByName(docs)
+    return document_failures(xml_feed_rows(spark, tables, pattern, row_tag))
 
 
 def ok_rows(spark: SparkSession, tables: str, pattern: str, row_tag: str) -> DataFrame:
@@ -190,9 +188,8 @@ def xml_inferred_schema(spark: SparkSession, tables: str) -> DataFrame:
     rules = load_table(spark, tables, "feed_rules")
     tag = F.create_map(*[x for k, v in ROW_TAGS.items() for x in (F.lit(k), F.lit(v))])[F.col("feed")]
     files = classify(deliveries(spark, path), rules).filter(F.col("feed").isin(list(ROW_TAGS)))
-    members = members_ok(expand_zip(files)).filter(is_xml_member(F.col("member")))
-    members = classify(members, rules).withColumn("row_tag", tag)
-    rows = classify(rows_ok(xml_rows(members, None, tag_col="row_tag")), rules)
+    rows = rows_ok(archive_xml_rows(files.withColumn("row_tag", tag), None, tag_col="row_tag"))
+    rows = classify(rows, rules)
     vals = rows.select("feed", F.explode("fields").alias("field", "text"))
     t = F.col("text")
     filled = t.isNotNull() & (t != "")

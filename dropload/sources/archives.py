@@ -27,7 +27,7 @@ MEMBER_SCHEMA = (
 )
 
 
-def _open_members(blob: bytes, max_member_bytes: int):
+def open_members(blob: bytes, max_member_bytes: int):
     """Return ([(name, index, bytes)], None) or (None, error)."""
     if not blob:
         return None, "empty file"
@@ -79,7 +79,7 @@ def _expand(batches, max_member_bytes: int, with_content: bool):
     for batch in batches:
         d = batch.to_pydict()
         for path, day, blob in zip(d["rel_path"], d["load_date"], d["content"]):
-            members, err = _open_members(blob or b"", max_member_bytes)
+            members, err = open_members(blob or b"", max_member_bytes)
             rows = members if members is not None else [(None, None, None)]
             for name, idx, data in rows:
                 cols["rel_path"].append(path)
@@ -123,5 +123,5 @@ def archive_failures(expanded: DataFrame) -> DataFrame:
 
 
 def zip_readable(blob: bytes, max_member_bytes: int = DEFAULT_MAX_MEMBER_BYTES) -> bool:
-    members, err = _open_members(blob, max_member_bytes)
+    members, err = open_members(blob, max_member_bytes)
     return err is None

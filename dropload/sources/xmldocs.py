@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropload.sources.archives import DEFAULT_MAX_MEMBER_BYTES, open_members
+
 ROWS_SCHEMA = (
     "rel_path string, load_date date, member string, row_no bigint, "
     "fields map<string,string>, status string, error string"
@@ -205,3 +207,62 @@ def field(name: str, key: str | None = None) -> F.Column:
 
 def is_xml_member(member: F.Column) -> F.Column:
     return F.lower(member).endswith(".xml")
+
+
+def _archive_rows_stream(batches, row_tag, lower_keys, tag_col, max_member_bytes):
+    schema = pa.schema(
+        [
+            ("rel_path", pa.string()),
+            ("load_date", pa.date32()),
+            ("member", pa.string()),
+            ("row_no", pa.int64()),
+            ("fields", pa.map_(pa.string(), pa.string())),
+            ("status", pa.string()),
+            ("error", pa.string()),
+        ]
+    )
+    cols = {n: [] for n in schema.names}
+
+    def add(path, day, member, no, fields, status, error):
+        for k, v in zip(schema.names, (path, day, member, no, None if fields is None else list(fields.items()),
+                                       status, error)):
+            cols[k].append(v)
+
+    for batch in batches:
+        d = batch.to_pydict()
+        tags = d[tag_col] if tag_col else [row_tag] * len(d["rel_path"])
+        for path, day, blob, tag in zip(d["rel_path"], d["load_date"], d["content"], tags):
+            members, err = open_members(blob or b"", max_member_bytes)
+            if err is not None:
+                add(path, day, None, None, None, "unreadable", err)
+                continue
+            for name, _, data in members:
+                if not name.lower().endswith(".xml"):
+                    continue
+                try:
+                    rows = parse_rows(data, tag, lower_keys)
+                except Exception as exc:
+                    add(path, day, name, None, None, "malformed", str(exc)[:500])
+                    continue
+                for i, fields in enumerate(rows, start=1):
+                    add(path, day, name, i, fields, "ok", None)
+            if len(cols["rel_path"]) >= 20000:
+                yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                cols = {n: [] for n in schema.names}
+    yield pa.RecordBatch.from_pydict(cols, schema=schema)
+
+
+def archive_xml_rows(files: DataFrame, row_tag: str | None, lower_keys: bool = False, tag_col: str | None = None,
+                     max_member_bytes: int | None = None) -> DataFrame:
+    """Row elements of the '.xml' members of ZIP archives, unzipped and parsed in one pass.
+
+    Same output as :func:`xml_rows` over expanded members, plus one
+    'unreadable' row (null member) per archive that does not open or whose
+    members fail their CRC.  Decompressed documents never leave the Python
+    worker, which halves the Arrow traffic of a separate unzip stage.
+    """
+    cap = max_member_bytes or DEFAULT_MAX_MEMBER_BYTES
+    cols = ["rel_path", "load_date", "content"] + ([tag_col] if tag_col else [])
+    return files.select(*cols).mapInArrow(
+        lambda it: _archive_rows_stream(it, row_tag, lower_keys, tag_col, cap), ROWS_SCHEMA
+    )
