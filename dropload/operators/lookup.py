@@ -22,6 +22,17 @@ def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df`` as is."""
+def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materialize: bool = False) -> DataFrame:
+    """``broadcast(df)`` when its row count is proven small, else ``df`` as is.
+
+    With ``materialize`` the side is first written once as a reliable
+    checkpoint, so counting it and joining with it do not compute a derived
+    table twice (and its lineage is cut).  Beyond the bound the caller's join
+    falls back to a shuffle join.
+    """
+    if materialize:
+        from dropload.session import checkpoint_root
+
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     return F.broadcast(df) if is_small(df, max_rows) else df

@@ -80,7 +80,7 @@ def customer_cep(col: F.Column) -> F.Column:
 
 def build_territory_assign(master: DataFrame, by_cep: DataFrame) -> DataFrame:
     cust = master.select("codigo", customer_cep(F.col("cli_cep")).alias("cep"))
-    return cust.join(maybe_broadcast(by_cep), "cep", "left").select("codigo", "cep", "brick")
+    return cust.join(maybe_broadcast(by_cep, materialize=True), "cep", "left").select("codigo", "cep", "brick")
 
 
 def customer_territory_assign(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,7 +27,7 @@ def history_records(spark: SparkSession, tables: str, pattern: str, fields, late
     drop = select_glob(read_deliveries(spark, f"{tables.rstrip('/')}/drop_files.parquet"), pattern)
     if latest_only:
         latest = drop.groupBy("rel_path").agg(F.max("load_date").alias("load_date"))
-        drop = drop.join(maybe_broadcast(latest), ["rel_path", "load_date"], "left_semi")
+        drop = drop.join(maybe_broadcast(latest, materialize=True), ["rel_path", "load_date"], "left_semi")
     files = distinct_payloads(spread(drop))
     members = members_ok(expand_zip(files)).filter(F.lower("member").endswith(".json"))
     return build_records(parse_documents(members), fields, with_pos=True)
@@ -64,7 +64,7 @@ def sales_by_territory_month(spark: SparkSession, tables: str) -> DataFrame:
     sales = sales_latest_deliveries(spark, tables).withColumn("month", F.substring("DATA", 1, 6))
     sales = sales.withColumn("codigo", int64_text(F.col("CLIENTE")))
     assign = customer_territory_assign(spark, tables).select(F.col("codigo").cast("bigint").alias("codigo"), "brick")
-    joined = sales.join(maybe_broadcast(assign), "codigo", "left")
+    joined = sales.join(maybe_broadcast(assign, materialize=True), "codigo", "left")
     return joined.groupBy("brick", "month").agg(
         F.count(F.lit(1)).alias("records"), F.sum(decimal_text(F.col("QTDE"))).alias("qtde"),
         F.sum("VALOR").alias("valor"),
