@@ -303,3 +303,11 @@ def run_delivery_quarantine(spark: SparkSession, tables: str, quarantine: str) -
     bad = integrity(files, keep_bad=True).filter(F.col("status") != "ok")
     write_snapshot(bad.select(*KEYS, "status", "length", "content"), quarantine)
     return spark.read.parquet(quarantine).drop("content")
+
+
+def union_manifests(*manifests: DataFrame) -> DataFrame:
+    """Concatenate listings by column name, keeping duplicates (UNION ALL)."""
+    out = manifests[0]
+    for m in manifests[1:]:
+        out = out.unionByName(m, allowMissingColumns=True)
+    return out

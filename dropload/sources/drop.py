@@ -69,12 +69,15 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 def read_drop_folder(spark: SparkSession, root: str, load_date: str | None = None) -> DataFrame:
     """Read a live drop folder with the ``binaryFile`` source as a delivery table.
 
-    Paths are made relative to ``root``; ``load_date`` defaults to the file's
-    modification day when not given.  Each path occurs once, so no copies exist.
+    rel_path is the path below ``root`` with a leading '/'; load_date defaults
+    to the file's modification day.  Each path occurs once, so no copies exist.
+    The ``binaryFile`` source skips zero-byte files and names starting with '_'.
     """
-    root = root.rstrip("/")
+    import re
+
+    base = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + root.split("://")[-1].replace(".", r"\."), "")
+    rel = F.regexp_extract(F.col("path"), "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?://[^/]*)?)?" + re.escape(base) + "(/.*)$", 1)
     day = F.lit(load_date).cast("date") if load_date else F.to_date("modificationTime")
     return raw.select(
         rel.alias("rel_path"),
