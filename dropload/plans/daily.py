@@ -58,19 +58,24 @@ def run_daily_load(spark: SparkSession, tables: str, target: str, days) -> tuple
     """
     errors = []
     counts = []
+    root = target.rstrip("/")
     with load_days(spark, days):
-        for name, build in SNAPSHOT_JOBS.items():
-            path = f"{target.rstrip('/')}/{name}"
+        for name in SNAPSHOT_JOBS:
+            path = f"{root}/{name}"
             try:
-                write_snapshot(build(spark, tables), path)
+                _write_dataset(spark, tables, name, path, f"{root}/_failures/{name}")
                 counts.append(_counts(spark, path, days).withColumn("dataset", F.lit(name)))
             except Exception as exc:
                 errors.append((name, str(exc)[:500]))
         try:
             from dropload.plans.dbase import build_routed_rows
 
+            from dropload.plans.dbase import routing_report
+
             routes = load_table(spark, tables, "dbf_routes")
-            write_routed(build_routed_rows(routed_files(spark, tables), routes), f"{target.rstrip('/')}/auditoria")
+            routed = routed_files(spark, tables)
+            write_routed(build_routed_rows(routed, routes), f"{root}/auditoria")
+            write_snapshot(routing_report(routed), f"{root}/_failures/auditoria")
             counts.append(dbf_record_counts(spark, tables))
         except Exception as exc:
             errors.append(("auditoria", str(exc)[:500]))
@@ -81,6 +86,22 @@ def run_daily_load(spark: SparkSession, tables: str, target: str, days) -> tuple
     return out, errors
 
 
+def _write_dataset(spark: SparkSession, tables: str, name: str, path: str, failures: str) -> None:
+    """Write one dataset's snapshot and its failure report."""
+    if name in xmlfeeds.XML_JOBS:
+        xmlfeeds.run_xml_snapshot(spark, tables, path, failures, name)
+    elif name in history.DATASETS:
+        history.run_history_snapshot(spark, tables, path, failures, name)
+    else:
+        write_snapshot(SNAPSHOT_JOBS[name](spark, tables), path)
+
+
 def _counts(spark: SparkSession, path: str, days) -> DataFrame:
-    snap = spark.read.parquet(path).filter(F.col("load_date").isin([F.lit(d).cast("date") for d in days]))
+    """Rows per day of a written snapshot; a snapshot that got no rows has no files to read."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        snap = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], "load_date date, rows bigint").filter(F.col("load_date").isin([F.lit(d).cast("date") for d in days]))
     return snap.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))

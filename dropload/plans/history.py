@@ -72,10 +72,15 @@ def document_report(docs: DataFrame) -> DataFrame:
 
 def run_history_snapshot(spark: SparkSession, tables: str, target: str, failures: str, dataset: str) -> None:
     """Write one history feed as a snapshot by load_date and report unloadable documents."""
+    from pyspark import StorageLevel
+
     fields = STOCK_FIELDS if dataset == "historico_estoque" else SALES_FIELDS
-    docs = json_documents(spark, tables, DATASETS[dataset])
-    write_snapshot(build_records(docs, fields), target)
-    write_snapshot(document_report(docs), failures)
+    docs = json_documents(spark, tables, DATASETS[dataset]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_snapshot(build_records(docs, fields), target)
+        write_snapshot(document_report(docs), failures)
+    finally:
+        docs.unpersist()
 
 
 def build_chunks(docs: DataFrame, size: int = CHUNK_RECORDS) -> DataFrame:

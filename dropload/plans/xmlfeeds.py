@@ -141,17 +141,29 @@ def customers_xml_typed(spark: SparkSession, tables: str) -> DataFrame:
     return build_customers(ok_rows(spark, tables, CUSTOMERS_PATTERN, "clientes"))
 
 
+XML_JOBS = {
+    "custo": (build_cost, COST_PATTERN, "zfat"),
+    "preco_minimo": (build_min_price, MIN_PRICE_PATTERN, "zptl"),
+    "duplicatas": (build_receivables, RECEIVABLES_PATTERN, "duplicatas"),
+    "clientes": (build_customers, CUSTOMERS_PATTERN, "clientes"),
+}
+
+
 def run_xml_snapshot(spark: SparkSession, tables: str, target: str, failures: str, which: str) -> None:
-    """Write one feed's dated snapshot and its failure report (both by load_date)."""
-    jobs = {
-        "custo": (cost_xml_snapshot, COST_PATTERN, "zfat"),
-        "preco_minimo": (min_price_xml_snapshot, MIN_PRICE_PATTERN, "zptl"),
-        "duplicatas": (receivables_xml_typed, RECEIVABLES_PATTERN, "duplicatas"),
-        "clientes": (customers_xml_typed, CUSTOMERS_PATTERN, "clientes"),
-    }
-    build, pattern, tag = jobs[which]
-    write_snapshot(build(spark, tables), target)
-    write_snapshot(xml_feed_failures(spark, tables, pattern, tag), failures)
+    """Write one feed's dated snapshot and its failure report (both by load_date).
+
+    Archives are decoded once: the decoded rows are persisted (spilling to
+    disk as needed) and both outputs are written from them.
+    """
+    from pyspark import StorageLevel
+
+    build, pattern, tag = XML_JOBS[which]
+    decoded = xml_feed_rows(spark, tables, pattern, tag).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_snapshot(build(rows_ok(decoded)), target)
+        write_snapshot(document_failures(decoded), failures)
+    finally:
+        decoded.unpersist()
 
 
 def stock_xml_convert(spark: SparkSession, tables: str) -> DataFrame:

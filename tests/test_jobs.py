@@ -99,3 +99,18 @@ def test_feed_landing_resume_exactly_once(spark, tmp_tables, tmp_path):
     assert again2.count() == 4 and sorted(r.rel_path for r in again2.select("rel_path").distinct().collect()) == [
         "/Mercado_1.XLSX", "/comissao/tabela_zfat_1.zip", "/comissao/tabela_zfat_2.zip"]
     assert pq.read_table(target).num_rows == 4
+
+
+def test_daily_load_writes_and_counts(spark, sf001, tmp_path):
+    from dropload.plans import daily
+    from dropload.session import load_table
+
+    days = sorted(r[0] for r in load_table(spark, sf001, "drop_files").select("load_date").distinct().collect())[:3]
+    target = str(tmp_path / "daily")
+    counts, errors = daily.run_daily_load(spark, sf001, target, [str(d) for d in days])
+    assert errors == []
+    got = {(str(r.load_date), r.dataset): r.rows for r in counts.filter("rows > 0").collect()}
+    want = {(str(r.load_date), r.dataset): r.rows for r in daily.daily_load_run(spark, sf001).collect()
+            if r.load_date in days}
+    assert got == want and got
+    assert os.path.isdir(f"{target}/custo") and os.path.isdir(f"{target}/auditoria")
