@@ -120,3 +120,52 @@ def customer_column_profile_approx(spark: SparkSession, tables: str, rsd: float
         F.count(F.when(F.col("value").isNull(), 1)).cast("bigint").alias("nulls"),
         F.approx_count_distinct("value", rsd).cast("double").alias("distinct"),
     )
+
+
+MASTER_SCHEMA = (
+    "codigo int, load_date date, rel_path string, member string, row_no bigint, cli_rzs string, cli_cgc string, "
+    "cli_cep string, cli_est string, conta_matriz int, distribuidoraid int, status string, ativo string, vnd_cod string"
+)
+HISTORY_SCHEMA = (
+    "codigo int, valid_from date, valid_to date, is_current boolean, cli_rzs string, cli_cgc string, "
+    "cli_cep string, conta_matriz int, distribuidoraid int, status string"
+)
+
+
+def _day_versions(spark: SparkSession, tables: str, day: str) -> DataFrame:
+    from dropload.sources.drop import load_days
+
+    with load_days(spark, [day]):
+        return customer_versions(spark, tables)
+
+
+def run_customer_master_merge(spark: SparkSession, tables: str, target: str, day: str) -> DataFrame:
+    """Merge day ``day``'s customer deliveries into the current table stored under ``target``.
+
+    Only that day's archives are read (the day filter reaches the scan).  The
+    result is version ``as_of=day``; rerunning the day rewrites the same version.
+    """
+    from dropload.operators.merge import merge_latest, previous_version, write_version
+
+    cols = [c.split(" ")[0] for c in MASTER_SCHEMA.split(", ")]
+    incoming = _day_versions(spark, tables, day).select(*cols)
+    current = previous_version(spark, target, day, MASTER_SCHEMA)
+    merged = merge_latest(current, incoming, ["codigo"], version_order())
+    write_version(merged, target, day)
+    from dropload.operators.merge import read_version
+
+    return read_version(spark, target, MASTER_SCHEMA, day).select("codigo", "load_date", *CURRENT_COLUMNS)
+
+
+def run_customer_history_merge(spark: SparkSession, tables: str, target: str, day: str) -> DataFrame:
+    """Merge day ``day`` into the validity-dated customer history under ``target``.
+
+    The day's deliveries are reduced to one row per customer; a changed
+    customer closes its open version at ``day`` and opens a new one.
+    """
+    from dropload.operators.merge import previous_version, read_version, scd_merge, write_version
+
+    daily = latest_by(_day_versions(spark, tables, day), ["codigo"], version_order()[1:])
+    history = previous_version(spark, target, day, HISTORY_SCHEMA)
+    write_version(scd_merge(history, daily, ["codigo"], TRACKED, day), target, day)
+    return read_version(spark, target, HISTORY_SCHEMA, day)

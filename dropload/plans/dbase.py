@@ -141,3 +141,18 @@ def run_audit_dbf_routed(spark: SparkSession, tables: str, root: str, failures:
     routed = routed_files(spark, tables)
     write_routed(build_routed_rows(routed, load_table(spark, tables, "dbf_routes")), root)
     write_snapshot(routing_report(routed), failures)
+
+
+OUTLET_SCHEMA = "rel_path string, load_date date, record_no bigint, " + ", ".join(f"{c} string" for c in OUTLET_COLUMNS)
+
+
+def run_outlet_merge(spark: SparkSession, tables: str, target: str, day: str) -> DataFrame:
+    """Merge day ``day``'s outlet files into the current outlet table, by the outlet's own change date."""
+    from dropload.operators.merge import run_latest_merge
+    from dropload.sources.drop import load_days
+
+    with load_days(spark, [day]):
+        rows = outlet_dbf_convert(spark, tables).filter(F.col("OUTLET_COD").isNotNull())
+        order = [F.col("OUT_DTALT").desc_nulls_last(), F.col("load_date").desc(), F.col("rel_path").desc(),
+                 F.col("record_no").desc()]
+        return run_latest_merge(rows, target, day, ["OUTLET_COD"], order, OUTLET_SCHEMA)

@@ -70,3 +70,40 @@ def receivables_aging(spark: SparkSession, tables: str) -> DataFrame:
     return cur.groupBy("distribuidoraid", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("receivables"), F.sum("valororiginal").alias("total")
     )
+
+
+RECEIVABLE_SCHEMA = (
+    "codigo_text string, load_date date, rel_path string, member string, row_no bigint, duplicata string, "
+    "cliente int, valororiginal double, dataemissao int, datavencimento int, distribuidoraid int"
+)
+REPRESENTATIVE_SCHEMA = (
+    "cliente string, distribuidoraid string, vnd_cod string, data_ini string, load_date date, rel_path string, "
+    "member string, row_no bigint"
+)
+
+
+def run_receivables_merge(spark: SparkSession, tables: str, target: str, day: str) -> DataFrame:
+    """Merge day ``day``'s receivable deliveries into the current receivables table (version ``as_of=day``)."""
+    from dropload.operators.merge import run_latest_merge
+    from dropload.sources.drop import load_days
+
+    with load_days(spark, [day]):
+        rows = build_receivables(ok_rows(spark, tables, RECEIVABLES_PATTERN, "duplicatas"), keep_member=True)
+        rows = rows.filter(F.col("codigo_text").isNotNull() & (F.col("codigo_text") != ""))
+        return run_latest_merge(rows, target, day, ["codigo_text"], doc_order(), RECEIVABLE_SCHEMA)
+
+
+def run_representative_merge(spark: SparkSession, tables: str, target: str, day: str) -> DataFrame:
+    """Merge day ``day``'s representative deliveries into the current assignment table."""
+    from dropload.operators.merge import run_latest_merge
+    from dropload.sources.drop import load_days
+
+    with load_days(spark, [day]):
+        rows = ok_rows(spark, tables, REPRESENTATIVE_PATTERN, "cliente_representante")
+        f = F.col("fields")
+        rows = rows.select(
+            f["cliente"].alias("cliente"), f["distribuidoraid"].alias("distribuidoraid"), f["vnd_cod"].alias("vnd_cod"),
+            f["data_ini"].alias("data_ini"), "load_date", "rel_path", "member", "row_no",
+        ).filter(F.col("cliente").isNotNull() & F.col("distribuidoraid").isNotNull())
+        order = [F.col("data_ini").desc_nulls_last(), *doc_order()]
+        return run_latest_merge(rows, target, day, ["cliente", "distribuidoraid"], order, REPRESENTATIVE_SCHEMA)
