@@ -10,9 +10,9 @@ from tests import brute
 from tests.compare import assert_same
 
 
-@pytest.fixture(scope="module")
-def folder(odd):
-    return odd
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def folder(request, data_dir):
+    return f"{data_dir}/{request.param}"
 
 
 def test_zip_member_expand(spark, folder):

@@ -12,9 +12,9 @@ from tests.compare import assert_same
 from tests.test_brute_force_masters import _master
 
 
-@pytest.fixture(scope="module")
-def folder(odd):
-    return odd
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def folder(request, data_dir):
+    return f"{data_dir}/{request.param}"
 
 
 def test_json_inferred_schema(spark, folder):
