@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dropload.sinks.writers import write_json_chunks, write_snapshot
 from dropload.sources.archives import expand_zip, members_ok
 from dropload.sources.drop import deliveries
-from dropload.sources.jsondocs import explode_records, parse_documents, record_keys, typed_field
+from dropload.sources.jsondocs import document_status, explode_records, parse_documents, record_keys, typed_field
 
 STOCK_PATTERN = "/historico/hist_estoque_*_*.zip"
 SALES_PATTERN = "/historico/hist_venda_*_*.zip"
@@ -67,7 +67,7 @@ def sales_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_report(docs: DataFrame) -> DataFrame:
     """Documents that are not loadable ('malformed' or 'no_envelope')."""
-    return docs.filter(F.col("status").isin("malformed", "no_envelope")).select(*DOC_KEYS, "status")
+    return document_status(docs).filter(F.col("status").isin("malformed", "no_envelope")).select(*DOC_KEYS, "status")
 
 
 def run_history_snapshot(spark: SparkSession, tables: str, target: str, failures: str, dataset: str) -> None:
@@ -110,7 +110,7 @@ def run_json_chunks(spark: SparkSession, tables: str, target: str, size: int = C
 
 def json_envelope_audit(spark: SparkSession, tables: str) -> DataFrame:
     docs = json_documents(spark, tables, STOCK_PATTERN).unionByName(json_documents(spark, tables, SALES_PATTERN))
-    return docs.select("rel_path", "load_date", "member", "status", "records")
+    return document_status(docs).select("rel_path", "load_date", "member", "status", "records")
 
 
 def json_inferred_schema(spark: SparkSession, tables: str) -> DataFrame:

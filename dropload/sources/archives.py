@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_MEMBER_BYTES = 512 * 1024 * 1024
+# Decompressed bytes one archive may hold in total; larger archives are reported.
+DEFAULT_MAX_ARCHIVE_BYTES = 2 * 1024 * 1024 * 1024
 _BATCH_BYTES = 32 * 1024 * 1024
 
 MEMBER_SCHEMA = (
@@ -36,6 +38,9 @@ def open_members(blob: bytes, max_member_bytes: int):
         infos = zf.infolist()
     except Exception as exc:  # unreadable directory
         return None, f"bad archive: {exc}"
+    total = sum(i.file_size for i in infos if not i.is_dir())
+    if total > DEFAULT_MAX_ARCHIVE_BYTES:
+        return None, f"archive expands to {total} bytes, over {DEFAULT_MAX_ARCHIVE_BYTES}"
     out = []
     for i, info in enumerate(infos):
         if info.is_dir():

@@ -1,49 +1,114 @@
 """JSON documents wrapped in an envelope such as ``{"T_DADOS": [ ... ]}``.
 
-Everything here is JVM-side: documents are parsed once into VARIANT values,
-the envelope array is exploded with its positions, and fields are typed with
-``try_variant_get``.  Key names are case-sensitive.
+Documents are parsed once into VARIANT values in the JVM, the envelope array
+is exploded with its positions, and fields are typed with ``try_variant_get``.
+Key names are case-sensitive.
+
+A VARIANT value is limited to 16 MiB, so documents above ``INLINE_BYTES`` are
+first split on the executors: Python parses such a document, classifies its
+envelope and re-emits the records as JSON arrays of ``PART_RECORDS`` each,
+with their offset; the JVM then parses the parts as above.  Small documents
+(the usual case) skip the Python step entirely.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENVELOPE = "T_DADOS"
+INLINE_BYTES = 8 * 1024 * 1024
+PART_RECORDS = 10_000
+PART_SCHEMA = (
+    "rel_path string, load_date date, member string, part_offset bigint, content binary, "
+    "split_status string, split_records bigint"
+)
+
+
+def _split_stream(batches, key: str, inline_bytes: int, part_records: int):
+    schema = pa.schema([
+        ("rel_path", pa.string()), ("load_date", pa.date32()), ("member", pa.string()), ("part_offset", pa.int64()),
+        ("content", pa.binary()), ("split_status", pa.string()), ("split_records", pa.int64()),
+    ])
+    for batch in batches:
+        d = batch.to_pydict()
+        out = {n: [] for n in schema.names}
+
+        def add(path, day, member, offset, content, status, records):
+            for k, v in zip(schema.names, (path, day, member, offset, content, status, records)):
+                out[k].append(v)
+
+        for path, day, member, data in zip(d["rel_path"], d["load_date"], d["member"], d["content"]):
+            data = data or b""
+            if len(data) <= inline_bytes:
+                add(path, day, member, 0, data, None, None)
+                continue
+            try:
+                doc = json.loads(data)
+            except ValueError:
+                add(path, day, member, 0, None, "malformed", 0)
+                continue
+            arr = doc.get(key) if isinstance(doc, dict) else None
+            if not isinstance(arr, list):
+                add(path, day, member, 0, None, "no_envelope", 0)
+            elif not arr:
+                add(path, day, member, 0, None, "empty", 0)
+            else:
+                for i in range(0, len(arr), part_records):
+                    part = json.dumps({key: arr[i:i + part_records]}, ensure_ascii=False).encode("utf-8")
+                    add(path, day, member, i, part, "ok", len(arr))
+            del doc
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+
+def split_large(docs: DataFrame, key: str = ENVELOPE, inline_bytes: int = INLINE_BYTES,
+                part_records: int = PART_RECORDS) -> DataFrame:
+    """Pass small documents through; split large ones into parts of ``part_records`` records."""
+    src = docs.select("rel_path", "load_date", "member", "content")
+    return src.mapInArrow(lambda it: _split_stream(it, key, inline_bytes, part_records), PART_SCHEMA)
 
 
 def _records(key: str) -> Column:
     return F.try_variant_get(F.col("_doc"), f"$.{key}", "array<variant>")
 
 
-def parse_documents(docs: DataFrame, key: str = ENVELOPE) -> DataFrame:
+def parse_documents(docs: DataFrame, key: str = ENVELOPE, inline_bytes: int = INLINE_BYTES,
+                    part_records: int = PART_RECORDS) -> DataFrame:
     """Add ``status`` and ``records`` to each document row (needs ``content``).
 
     status: 'malformed' (not JSON), 'no_envelope' (top level is not an object
     whose ``key`` holds an array), 'empty' (the array has no elements) or 'ok'.
-    records is the array's length when ok, else 0.  ``_doc`` and ``_records``
-    keep the parsed values for :func:`explode_records`.
+    records is the array's length when ok, else 0.  A document split into
+    parts gives one row per part (``part_offset`` > 0 after the first);
+    ``_records`` keeps the parsed array for :func:`explode_records`.
     """
-    parsed = docs.withColumn("_doc", F.try_parse_json(F.col("content").cast("string")))
+    parts = split_large(docs, key, inline_bytes, part_records)
+    parsed = parts.withColumn("_doc", F.try_parse_json(F.col("content").cast("string")))
     parsed = parsed.withColumn("_records", _records(key))
     n = F.size("_records")
-    status = (
-        F.when(F.col("_doc").isNull(), "malformed")
-        .when(F.col("_records").isNull(), "no_envelope")
-        .when(n == 0, "empty")
-        .otherwise("ok")
-    )
-    return parsed.withColumn("status", status).withColumn(
-        "records", F.when(status == "ok", n.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    status = F.coalesce(
+        F.col("split_status"),
+        F.when(F.col("_doc").isNull(), "malformed").when(F.col("_records").isNull(), "no_envelope")
+        .when(n == 0, "empty").otherwise("ok"),
     )
+    records = F.when(status == "ok", F.coalesce(F.col("split_records"), n.cast("bigint"))).otherwise(F.lit(0))
+    return parsed.withColumn("status", status).withColumn("records", records.cast("bigint"))
+
+
+def document_status(parsed: DataFrame) -> DataFrame:
+    """One row per document (the first part of a split one): rel_path, load_date, member, status, records."""
+    return parsed.filter(F.col("part_offset") == 0)
 
 
 def explode_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per envelope element: ``keep`` columns, ``pos`` (0-based) and ``rec`` (variant)."""
-    return parsed.filter(F.col("status") == "ok").select(
-        *keep, F.posexplode("_records").alias("pos", "rec")
-    ).withColumn("pos", F.col("pos").cast("bigint"))
+    rows = parsed.filter(F.col("status") == "ok").select(
+        *keep, "part_offset", F.posexplode("_records").alias("pos", "rec")
+    )
+    return rows.withColumn("pos", (F.col("pos") + F.col("part_offset")).cast("bigint")).drop("part_offset")
 
 
 def typed_field(name: str, spark_type: str) -> Column:

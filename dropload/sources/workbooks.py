@@ -172,19 +172,21 @@ def _xlsx_rows(zf, part, shared, date_styles):
         yield seq, cells
 
 
-def read_xlsx(blob: bytes, first_sheet_only: bool = False):
-    """[(sheet_name, [(row_no, {col: text})])] in workbook order."""
+def iter_xlsx(blob: bytes, first_sheet_only: bool = False):
+    """Yield (sheet_name, rows) in workbook order; rows is a lazy iterator of (row_no, {col: text})."""
     zf = zipfile.ZipFile(io.BytesIO(blob))
     names = set(zf.namelist())
     shared = _xlsx_shared(zf, names)
     dates = _xlsx_date_styles(zf, names)
-    out = []
     for name, part in _xlsx_sheets(zf):
-        rows = list(_xlsx_rows(zf, part, shared, dates)) if part in names else []
-        out.append((name, rows))
+        yield name, (_xlsx_rows(zf, part, shared, dates) if part in names else iter(()))
         if first_sheet_only:
             break
-    return out
+
+
+def read_xlsx(blob: bytes, first_sheet_only: bool = False):
+    """[(sheet_name, [(row_no, {col: text})])] in workbook order."""
+    return [(name, list(rows)) for name, rows in iter_xlsx(blob, first_sheet_only)]
 
 
 # ---------------------------------------------------------------- XLSB
@@ -278,17 +280,19 @@ def _xlsb_rows(zf, part, shared):
         yield row + 1, cells
 
 
-def read_xlsb(blob: bytes, first_sheet_only: bool = False):
+def iter_xlsb(blob: bytes, first_sheet_only: bool = False):
+    """Yield (sheet_name, rows) of a binary workbook, rows lazily."""
     zf = zipfile.ZipFile(io.BytesIO(blob))
     names = set(zf.namelist())
     shared = _xlsb_shared(zf, names)
-    out = []
     for name, part in _xlsb_sheets(zf):
-        rows = list(_xlsb_rows(zf, part, shared)) if part in names else []
-        out.append((name, rows))
+        yield name, (_xlsb_rows(zf, part, shared) if part in names else iter(()))
         if first_sheet_only:
             break
-    return out
+
+
+def read_xlsb(blob: bytes, first_sheet_only: bool = False):
+    return [(name, list(rows)) for name, rows in iter_xlsb(blob, first_sheet_only)]
 
 
 # ---------------------------------------------------------------- Spark stages
@@ -299,32 +303,30 @@ def _grid_stream(batches, binary: bool, first_sheet_only: bool):
         ("sheet_name", pa.string()), ("row_no", pa.int64()), ("row_pos", pa.int64()),
         ("book_pos", pa.int64()), ("cells", pa.list_(pa.string())),
     ])
-    reader = read_xlsb if binary else read_xlsx
+    reader = iter_xlsb if binary else iter_xlsx
     for batch in batches:
         d = batch.to_pydict()
         out = {n: [] for n in schema.names}
         for path, day, blob in zip(d["rel_path"], d["load_date"], d["content"]):
+            # A workbook is all or nothing: rows are staged until it decodes to the end.
+            staged = {n: [] for n in schema.names}
             try:
-                sheets = reader(blob or b"", first_sheet_only)
+                book = 0
+                for si, (name, rows) in enumerate(reader(blob or b"", first_sheet_only), start=1):
+                    pos = 0
+                    for row_no, cells in rows:
+                        if not cells:
+                            continue
+                        pos += 1
+                        book += 1
+                        width = max(cells) + 1
+                        for k, v in zip(schema.names, (path, day, si, name, row_no, pos, book,
+                                                       [cells.get(i) for i in range(width)])):
+                            staged[k].append(v)
             except Exception:
                 continue
-            book = 0
-            for si, (name, rows) in enumerate(sheets, start=1):
-                pos = 0
-                for row_no, cells in rows:
-                    if not cells:
-                        continue
-                    pos += 1
-                    book += 1
-                    out["row_pos"].append(pos)
-                    out["book_pos"].append(book)
-                    width = max(cells) + 1 if cells else 0
-                    out["rel_path"].append(path)
-                    out["load_date"].append(day)
-                    out["sheet_index"].append(si)
-                    out["sheet_name"].append(name)
-                    out["row_no"].append(row_no)
-                    out["cells"].append([cells.get(i) for i in range(width)])
+            for k in schema.names:
+                out[k].extend(staged[k])
             if len(out["rel_path"]) >= 20000:
                 yield pa.RecordBatch.from_pydict(out, schema=schema)
                 out = {n: [] for n in schema.names}
@@ -336,14 +338,20 @@ def _catalog_stream(batches, binary: bool):
         ("rel_path", pa.string()), ("load_date", pa.date32()), ("sheet_index", pa.int32()),
         ("sheet_name", pa.string()), ("rows", pa.int64()), ("max_col", pa.int32()), ("error", pa.string()),
     ])
-    reader = read_xlsb if binary else read_xlsx
+    reader = iter_xlsb if binary else iter_xlsx
     for batch in batches:
         d = batch.to_pydict()
         out = {n: [] for n in schema.names}
         for path, day, blob in zip(d["rel_path"], d["load_date"], d["content"]):
             try:
-                sheets = [(si, name, sum(1 for _, c in rows if c), max((max(c) + 1 for _, c in rows if c), default=0), None)
-                          for si, (name, rows) in enumerate(reader(blob or b""), start=1)]
+                sheets = []
+                for si, (name, rows) in enumerate(reader(blob or b""), start=1):
+                    n, width = 0, 0
+                    for _, cells in rows:
+                        if cells:
+                            n += 1
+                            width = max(width, max(cells) + 1)
+                    sheets.append((si, name, n, width, None))
             except Exception as exc:
                 sheets = [(None, None, None, None, str(exc)[:300])]
             for si, name, nrows, maxc, err in sheets:

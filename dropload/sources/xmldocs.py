@@ -49,16 +49,19 @@ def _text(elem):
     return t if t else None
 
 
-def parse_rows(data: bytes, row_tag: str | None, lower_keys: bool = False):
-    """Rows of one document as (position, {tag: text}) pairs.
+# Documents above this size are checked in a first pass and then streamed,
+# instead of holding all their rows until the document is known to be whole.
+STREAM_BYTES = 32 * 1024 * 1024
+
+
+def iter_rows(data: bytes, row_tag: str | None, lower_keys: bool = False):
+    """Yield each row of one document as {tag: text}.
 
     With ``row_tag`` every element of that tag is a row; with None every child
     of the root is a row, whatever its tag.  Raises ET.ParseError when the
-    document is not well-formed.
+    document is not well-formed (possibly after some rows were yielded).
     """
-    rows = []
     depth = 0
-    pending: dict | None = None
     for event, elem in ET.iterparse(io.BytesIO(data), events=("start", "end")):
         if event == "start":
             depth += 1
@@ -71,12 +74,32 @@ def parse_rows(data: bytes, row_tag: str | None, lower_keys: bool = False):
             for child in elem:
                 key = _local(child.tag)
                 fields[key.lower() if lower_keys else key] = _text(child)
-            rows.append(fields)
+            yield fields
             elem.clear()
-        elif depth == 1 and row_tag is None:
+        elif depth == 1:
             elem.clear()
-    del pending
-    return rows
+
+
+def check_well_formed(data: bytes) -> None:
+    """Raise ET.ParseError unless the document parses; keeps no elements."""
+    for _, elem in ET.iterparse(io.BytesIO(data), events=("end",)):
+        elem.clear()
+
+
+def document_rows(data: bytes, row_tag: str | None, lower_keys: bool = False):
+    """All-or-nothing rows of one document: an iterable, or ET.ParseError.
+
+    Small documents are parsed once and their rows held; large ones are
+    checked first and then streamed, so memory stays bounded.
+    """
+    if len(data) <= STREAM_BYTES:
+        return list(iter_rows(data, row_tag, lower_keys))
+    check_well_formed(data)
+    return iter_rows(data, row_tag, lower_keys)
+
+
+def parse_rows(data: bytes, row_tag: str | None, lower_keys: bool = False) -> list:
+    return list(document_rows(data, row_tag, lower_keys))
 
 
 def _rows_stream(batches, row_tag, lower_keys, tag_col=None):
@@ -113,14 +136,14 @@ def _rows_stream(batches, row_tag, lower_keys, tag_col=None):
         tags = d[tag_col] if tag_col else [row_tag] * len(d["rel_path"])
         for path, day, member, data, tag in zip(d["rel_path"], d["load_date"], d["member"], d["content"], tags):
             try:
-                rows = parse_rows(data or b"", tag, lower_keys)
+                rows = document_rows(data or b"", tag, lower_keys)
             except Exception as exc:
                 add(path, day, member, None, None, "malformed", str(exc)[:500])
                 continue
             for i, fields in enumerate(rows, start=1):
                 add(path, day, member, i, fields, "ok", None)
-            if len(cols["rel_path"]) >= 20000:
-                yield flush()
+                if len(cols["rel_path"]) >= 20000:
+                    yield flush()
     if cols["rel_path"]:
         yield flush()
 
@@ -240,15 +263,15 @@ def _archive_rows_stream(batches, row_tag, lower_keys, tag_col, max_member_bytes
                 if not name.lower().endswith(".xml"):
                     continue
                 try:
-                    rows = parse_rows(data, tag, lower_keys)
+                    rows = document_rows(data, tag, lower_keys)
                 except Exception as exc:
                     add(path, day, name, None, None, "malformed", str(exc)[:500])
                     continue
                 for i, fields in enumerate(rows, start=1):
                     add(path, day, name, i, fields, "ok", None)
-            if len(cols["rel_path"]) >= 20000:
-                yield pa.RecordBatch.from_pydict(cols, schema=schema)
-                cols = {n: [] for n in schema.names}
+                    if len(cols["rel_path"]) >= 20000:
+                        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                        cols = {n: [] for n in schema.names}
     yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
 

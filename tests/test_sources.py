@@ -223,3 +223,42 @@ def test_zip_reader_handles_many_members(spark):
             zf.writestr(f"m{i}.txt", b"y" * i)
     out = expand_zip(_files(spark, [("/m.zip", datetime.date(2026, 10, 1), buf.getvalue())]), with_content=False)
     assert out.filter("status = 'ok'").count() == 300 and out.agg(F.sum("size")).first()[0] == sum(range(300))
+
+
+def test_large_json_documents_are_split(spark):
+    import datetime
+    import json
+
+    from dropload.sources.jsondocs import document_status
+
+    recs = [{"QTDE": i, "PROD_COD": f"{i:010d}"} for i in range(2500)]
+    big = json.dumps({"T_DADOS": recs, "x": 1}).encode()
+    docs = spark.createDataFrame(
+        [("/h.zip", datetime.date(2026, 10, 1), "big.json", big), ("/h.zip", datetime.date(2026, 10, 1), "bad.json", b"{" * 5000),
+         ("/h.zip", datetime.date(2026, 10, 1), "none.json", json.dumps({"D": [1] * 3000}).encode())],
+        "rel_path string, load_date date, member string, content binary",
+    )
+    parsed = parse_documents(docs, inline_bytes=1000, part_records=300)
+    status = {r.member: (r.status, r.records) for r in document_status(parsed).collect()}
+    assert status == {"big.json": ("ok", 2500), "bad.json": ("malformed", 0), "none.json": ("no_envelope", 0)}
+    got = explode_records(parsed, ["member"]).select("pos", typed_field("QTDE", "bigint"), typed_field("PROD_COD", "string"))
+    rows = sorted(tuple(r) for r in got.collect())
+    assert rows == [(i, i, f"{i:010d}") for i in range(2500)]
+
+
+def test_large_xml_documents_stream(spark, monkeypatch):
+    from dropload.sources import xmldocs
+
+    good = b"<r>" + b"".join(b"<z><a>%d</a></z>" % i for i in range(500)) + b"</r>"
+    bad = good[:-4]
+    assert len(xmldocs.parse_rows(good, "z")) == 500
+    monkeypatch.setattr(xmldocs, "STREAM_BYTES", 100)
+    assert [r["a"] for r in xmldocs.document_rows(good, "z")] == [str(i) for i in range(500)]
+    import xml.etree.ElementTree as ET
+
+    try:
+        xmldocs.document_rows(bad, "z")
+        raised = False
+    except ET.ParseError:
+        raised = True
+    assert raised
