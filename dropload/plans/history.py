@@ -94,7 +94,8 @@ def stock_history_json_chunks(spark: SparkSession, tables: str) -> DataFrame:
     return build_chunks(json_documents(spark, tables, STOCK_PATTERN)).drop("rec")
 
 
-def run_json_chunks(spark: SparkSession, tables: str, target: str, size: int = CHUNK_RECORDS) -> None:
+def run_json_chunks(spark: SparkSession, tables: str, target: str, size: int = CHUNK_RECORDS,
+                    replace: bool = False) -> None:
     """Rewrite each document's records as JSON Lines files of at most ``size`` records.
 
     Files are grouped in folders by document and chunk number; a failed
@@ -105,7 +106,7 @@ def run_json_chunks(spark: SparkSession, tables: str, target: str, size: int = C
         F.sha1(F.concat_ws("\u0000", "rel_path", F.col("load_date").cast("string"), "member")).alias("document"),
         "chunk", "pos", F.to_json(F.col("rec")).alias("value"),
     )
-    write_json_chunks(out, target, ["document", "chunk"], size)
+    write_json_chunks(out, target, ["document", "chunk"], size, replace=replace)
 
 
 def json_envelope_audit(spark: SparkSession, tables: str) -> DataFrame:

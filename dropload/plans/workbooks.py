@@ -85,7 +85,7 @@ def build_indexed_sheets(workbooks: DataFrame, columns: list[str], binary: bool
     )
 
 
-def run_xlsb_csv_export(indexed: DataFrame, target: str, columns: list[str]) -> None:
+def run_xlsb_csv_export(indexed: DataFrame, target: str, columns: list[str], replace: bool = False) -> None:
     """UTF-8 CSV with a header and a leading unnamed index column, in index order."""
     out = indexed.orderBy("idx").select(F.col("idx").alias(""), *columns)
-    write_csv(out, target)
+    write_csv(out, target, replace=replace)

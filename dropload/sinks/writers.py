@@ -75,11 +75,12 @@ def with_global_index(df: DataFrame, order: list, name: str = "idx", start: int
     return ordered.withColumn(name, (offset_map[pid] + local).cast("bigint")).drop("_mid")
 
 
-def write_lines(lines: DataFrame, path: str, line_sep: str = "\r\n", single_file: bool = True, replace: bool = True) -> None:
+def write_lines(lines: DataFrame, path: str, line_sep: str = "\r\n", single_file: bool = True, replace: bool = False) -> None:
     """Write a one-column (``value``) DataFrame as text with the given line ending.
 
     ``single_file`` keeps partition order while merging to one output file,
-    as an outbound delivery expects.
+    as an outbound delivery expects.  An existing target is an error unless
+    ``replace`` is asked for.
     """
     out = lines.select("value")
     if single_file:
@@ -99,22 +100,27 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = True) -> None:
-    """UTF-8 CSV with a header, RFC-4180 quoting and untouched spaces."""
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """UTF-8 CSV with a header, RFC-4180 quoting and untouched spaces.
+
+    An existing target is an error unless ``replace`` is asked for.
+    """
     df.write.mode("overwrite" if replace else "errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def write_json_chunks(df: DataFrame, path: str, chunk_cols: list[str], max_records: int, order: str = "pos") -> None:
+def write_json_chunks(df: DataFrame, path: str, chunk_cols: list[str], max_records: int, order: str = "pos",
+                      replace: bool = False) -> None:
     """Write JSON Lines (column ``value`` holds each record's JSON text).
 
     One folder per chunk key, records in ``order`` and at most ``max_records``
-    per file.  Errors raise: nothing is swallowed.
+    per file.  Errors raise: nothing is swallowed.  An existing target is an
+    error unless ``replace`` is asked for.
     """
     (
         df.repartition(*chunk_cols)
         .sortWithinPartitions(*chunk_cols, order)
         .select(*chunk_cols, "value")
-        .write.mode("overwrite")
+        .write.mode("overwrite" if replace else "errorifexists")
         .option("maxRecordsPerFile", max_records)
         .partitionBy(*chunk_cols)
         .text(path)

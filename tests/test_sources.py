@@ -1,3 +1,8 @@
+"""Decoders on hand-assembled inputs.
+
+All payloads in this module, broken and truncated ones included, are made up for the tests.
+"""
+
 import io
 import struct
 import zipfile
