@@ -114,3 +114,22 @@ def test_daily_load_writes_and_counts(spark, sf001, tmp_path):
             if r.load_date in days}
     assert got == want and got
     assert os.path.isdir(f"{target}/custo") and os.path.isdir(f"{target}/auditoria")
+
+
+def test_read_territory_lines_numbers_lines_per_file(spark, tmp_path):
+    folder = tmp_path / "auditoria"
+    folder.mkdir()
+    a = [f"{'SP%06d' % i:<9}{'BAIRRO':<30}{i:08d}{'CIDADE':<30}SP{'SUDESTE':<10}" for i in range(500)]
+    (folder / "CEPBRICK_1.txt").write_text("BRICK header\n" + "\n".join(a) + "\n", encoding="utf-8")
+    (folder / "CEPBRICK_2.txt").write_text("x\n\ny\n", encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = territory.read_territory_lines(spark, str(folder / "CEPBRICK_*.txt"))
+        got = sorted((r.file_path.rsplit("/", 1)[-1], r.line_no, r.value) for r in lines.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = sorted([("CEPBRICK_1.txt", 1, "BRICK header")] + [("CEPBRICK_1.txt", i + 2, v) for i, v in enumerate(a)]
+                  + [("CEPBRICK_2.txt", 1, "x"), ("CEPBRICK_2.txt", 2, ""), ("CEPBRICK_2.txt", 3, "y")])
+    assert got == want
+    snap = territory.build_territory_snapshot(lines).filter("line_no = 2").first()
+    assert snap.brick == "SP000000 " and snap.cep == "00000000" and snap.regiao == "SUDESTE"
