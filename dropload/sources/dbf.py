@@ -171,11 +171,17 @@ def _records_stream(batches):
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
-def dbf_records(files: DataFrame, range_records: int = DEFAULT_RANGE_RECORDS) -> DataFrame:
+def dbf_records(files: DataFrame, range_records: int = DEFAULT_RANGE_RECORDS,
+                rebalance_ranges: int | None = None) -> DataFrame:
     """Live records of complete dBase files: rel_path, load_date, record_no (1-based), names, values.
 
     Files whose bytes hold fewer records than the header states are left out;
-    :func:`dbf_truncated` reports them.
+    :func:`dbf_truncated` reports them.  Each range of ``range_records``
+    records is one slice of the file's bytes.  By default the slices stay in
+    the task that read the file (bounded memory, no data movement); with
+    ``rebalance_ranges`` set to a partition count the slices are hashed over
+    that many tasks first, so one very large file decodes in parallel at the
+    cost of moving its bytes once.
     """
     h = header_numbers(files).filter(F.col("complete") & (F.col("stated") > 0))
     nranges = F.ceil(F.col("stated") / F.lit(range_records)).cast("int")
@@ -191,6 +197,8 @@ def dbf_records(files: DataFrame, range_records: int = DEFAULT_RANGE_RECORDS) ->
         F.expr("substring(content, cast(header_len + rng * {0} * record_len + 1 as int), "
                "cast(record_len * least({0}, stated - rng * {0}) as int))".format(range_records)).alias("piece"),
     )
+    if rebalance_ranges:
+        sliced = sliced.repartition(rebalance_ranges, "rel_path", "load_date", "first")
     return sliced.mapInArrow(_records_stream, RECORD_SCHEMA)
 
 

@@ -36,3 +36,13 @@ def test_zip_expansion_does_not_depend_on_partitions(spark, payloads, parts):
     one = sorted(tuple(r) for r in expand_zip(df.coalesce(1), with_content=False).collect())
     many = sorted(tuple(r) for r in expand_zip(df.repartition(parts), with_content=False).collect())
     assert one == many and len(one) == 2 * len(payloads)
+
+
+def test_dbf_rebalanced_ranges_same_records(spark):
+    recs = [(i % 7 == 0, [f"C{i}", str(i), "T"]) for i in range(300)]
+    df = spark.createDataFrame([("/OUTL1.DBF", datetime.date(2026, 10, 1), dbf_bytes(FIELDS, recs))],
+                               "rel_path string, load_date date, content binary")
+    plain = sorted((r.record_no, tuple(r["values"])) for r in dbf_records(df, range_records=16).collect())
+    spread = dbf_records(df, range_records=16, rebalance_ranges=4)
+    assert sorted((r.record_no, tuple(r["values"])) for r in spread.collect()) == plain
+    assert len(plain) == 300 - len([i for i in range(300) if i % 7 == 0])
