@@ -57,12 +57,6 @@ RECEIVABLE_INT_COLUMNS = ["cliente", "codigo", "conta_matriz", "dataemissao", "d
                           "notafiscal", "pedido"]
 
 
-def archive_members(spark: SparkSession, tables: str, pattern: str, where=None) -> DataFrame:
-    """Members (with status) of the distinct deliveries matching ``pattern``."""
-    files = deliveries(spark, f"{tables.rstrip('/')}/drop_files.parquet", pattern=pattern, where=where)
-    return expand_zip(files)
-
-
 def xml_feed_rows(spark: SparkSession, tables: str, pattern: str, row_tag: str) -> DataFrame:
     """Row maps (status included) of the '.xml' members of a zipped feed."""
     files = deliveries(spark, f"{tables.rstrip('/')}/drop_files.parquet", pattern=pattern)

@@ -223,11 +223,6 @@ def xml_audit(docs: DataFrame) -> DataFrame:
     return src.mapInArrow(_audit_stream, AUDIT_SCHEMA)
 
 
-def field(name: str, key: str | None = None) -> F.Column:
-    """Column ``name`` taken from the row's ``fields`` map."""
-    return F.col("fields").getItem(key or name).alias(name)
-
-
 def is_xml_member(member: F.Column) -> F.Column:
     return F.lower(member).endswith(".xml")
 
