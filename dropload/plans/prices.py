@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dropload.functions.values import decimal_text
 from dropload.operators.latest import latest_by
+from dropload.operators.lookup import maybe_broadcast
 from dropload.plans.xmlfeeds import COMMISSION_PATTERN, cost_xml_snapshot, min_price_xml_snapshot, ok_rows
 from dropload.session import load_table
 
@@ -88,7 +89,8 @@ def commission_band_overlap(spark: SparkSession, tables: str) -> DataFrame:
         decimal_text(f["faixa_fim"]).alias("fim"), decimal_text(f["taxa"]).alias("taxa"),
     ).filter(F.col("vnd_cod").isNotNull() & F.col("ini").isNotNull() & F.col("fim").isNotNull()
              & F.col("taxa").isNotNull())
-    last = Window.partitionBy("vnd_cod")
-    latest = bands.withColumn("_last", F.max("load_date").over(last)).filter(F.col("load_date") == F.col("_last"))
+    # Each representative's latest load day, by a partial aggregate (no window holds a whole group).
+    last = bands.groupBy("vnd_cod").agg(F.max("load_date").alias("load_date"))
+    latest = bands.join(maybe_broadcast(last, materialize=True), ["vnd_cod", "load_date"], "left_semi")
     distinct = latest.select("vnd_cod", "ini", "fim", "taxa").distinct()
     return distinct.groupBy("vnd_cod").applyInPandas(_overlaps, BAND_SCHEMA)

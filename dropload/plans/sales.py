@@ -106,13 +106,9 @@ def potential_vs_sales(spark: SparkSession, tables: str) -> DataFrame:
     ``sales_by_territory_month``.  Territory codes are compared without the
     snapshot's padding.  ``coverage`` is sold over potential units.
     """
-    from pyspark.sql import Window
+    from dropload.plans.textfeeds import latest_potential_lines
 
-    from dropload.plans.textfeeds import potential_lines
-
-    lines = potential_lines(spark, tables).filter(F.col("_c0") != "BRICK")
-    last = Window.partitionBy("rel_path")
-    lines = lines.withColumn("_last", F.max("load_date").over(last)).filter(F.col("load_date") == F.col("_last"))
+    lines = latest_potential_lines(spark, tables).filter(F.col("_c0") != "BRICK")
     pot = lines.groupBy(F.col("_c0").alias("brick"), F.col("_c3").alias("month")).agg(
         F.sum(decimal_text(F.col("_c4"))).alias("potential_units"),
         F.sum(decimal_text(F.col("_c5"))).alias("potential_value"),

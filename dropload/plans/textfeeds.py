@@ -38,6 +38,23 @@ def potential_lines(spark: SparkSession, tables: str) -> DataFrame:
     return csv_lines(potential_files(spark, tables), decode_utf8(F.col("content")))
 
 
+def latest_potential_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of each potential file's latest delivery only.
+
+    The latest day per path comes from a metadata-only aggregate, and older
+    deliveries are dropped before their bytes are decoded.
+    """
+    from dropload.operators.lookup import maybe_broadcast
+    from dropload.sources.drop import distinct_payloads, read_deliveries
+
+    drop = read_deliveries(spark, _drop(tables)).filter(
+        F.col("rel_path").startswith("/auditoria/Potencial") & F.col("rel_path").endswith(".csv")
+    )
+    last = drop.groupBy("rel_path").agg(F.max("load_date").alias("load_date"))
+    files = distinct_payloads(drop.join(maybe_broadcast(last, materialize=True), ["rel_path", "load_date"], "left_semi"))
+    return csv_lines(files, decode_utf8(F.col("content")))
+
+
 def potential_csv_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return potential_lines(spark, tables).drop("line_no")
 
