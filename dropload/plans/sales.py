@@ -121,3 +121,33 @@ def potential_vs_sales(spark: SparkSession, tables: str) -> DataFrame:
         "brick", "month", "potential_units", "sold_units", "potential_value", "sold_value",
         (F.col("sold_units") / F.col("potential_units")).alias("coverage"),
     )
+
+
+def stock_cover_days(spark: SparkSession, tables: str, window_days: int = 30) -> DataFrame:
+    """Days of stock cover per distributor and product.
+
+    Stock is the latest reported position (``stock_position_latest``); demand
+    is the average daily units sold over the last ``window_days`` days of
+    sales history (each archive from its latest delivery), ending on the last
+    sale date seen.  cover_days is stock over daily demand, null when nothing
+    was sold; stock or units that are not numbers count as missing.
+    """
+    stock = stock_position_latest(spark, tables).select(
+        "DISTRIBUIDORAID", "PROD_COD", F.col("DATA").alias("stock_date"), decimal_text(F.col("QTDE")).alias("stock")
+    )
+    sold = sales_latest_deliveries(spark, tables).select(
+        "DISTRIBUIDORAID", "PROD_COD", F.try_to_date(F.col("DATA"), "yyyyMMdd").alias("day"),
+        decimal_text(F.col("QTDE")).alias("units"),
+    ).filter(F.col("day").isNotNull() & F.col("PROD_COD").isNotNull())
+    last = sold.agg(F.max("day")).first()[0]
+    if last is None:
+        recent = sold.limit(0)
+    else:
+        recent = sold.filter(F.col("day") > F.date_sub(F.lit(last), window_days))
+    demand = recent.groupBy("DISTRIBUIDORAID", "PROD_COD").agg(
+        (F.coalesce(F.sum("units"), F.lit(0.0)) / F.lit(window_days)).alias("daily_units")
+    )
+    j = stock.join(demand, ["DISTRIBUIDORAID", "PROD_COD"], "left")
+    cover = F.when(F.col("daily_units") > 0, F.col("stock") / F.col("daily_units"))
+    return j.select("DISTRIBUIDORAID", "PROD_COD", "stock_date", "stock",
+                    F.coalesce(F.col("daily_units"), F.lit(0.0)).alias("daily_units"), cover.alias("cover_days"))

@@ -211,3 +211,44 @@ def test_quantiles_within_rank_bounds(spark, folder):
             ranks = [i + 1 for i, y in enumerate(v) if y == x]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n, (r, p)
 
+
+
+def test_stock_cover_days(spark, folder):
+    import datetime as dt
+
+    best = {}
+    for p, d, m, status, recs in brute.json_docs(folder, history.STOCK_PATTERN):
+        for pos, rec in enumerate(recs or []):
+            key = (brute.json_int(rec.get("DISTRIBUIDORAID")), brute.json_text(rec.get("PROD_COD")))
+            if None in key:
+                continue
+            rank = (brute.json_text(rec.get("DATA")) or "", d, p, m, pos)
+            if key not in best or rank > best[key][0]:
+                best[key] = (rank, rec)
+    sold = []
+    for p, d, m, s, recs in _latest_docs(folder, history.SALES_PATTERN):
+        for rec in recs or []:
+            data, code = brute.json_text(rec.get("DATA")), brute.json_text(rec.get("PROD_COD"))
+            try:
+                day = dt.datetime.strptime(data, "%Y%m%d").date() if data and len(data) == 8 else None
+            except ValueError:
+                day = None
+            if day is None or code is None:
+                continue
+            sold.append((brute.json_int(rec.get("DISTRIBUIDORAID")), code, day,
+                         brute.as_double(brute.json_text(rec.get("QTDE")))))
+    last = max(s[2] for s in sold)
+    demand = collections.defaultdict(float)
+    seen = set()
+    for dist, code, day, q in sold:
+        if day > last - dt.timedelta(days=30):
+            seen.add((dist, code))
+            demand[(dist, code)] += q or 0.0
+    want = []
+    for key, (_, rec) in best.items():
+        stock = brute.as_double(brute.json_text(rec.get("QTDE")))
+        daily = demand[key] / 30 if key in seen else 0.0
+        cover = stock / daily if daily > 0 and stock is not None else None
+        want.append((key[0], key[1], brute.json_text(rec.get("DATA")), stock, daily, cover))
+    got = sales.stock_cover_days(spark, folder).toPandas()
+    assert_same(got, pd.DataFrame(want, columns=got.columns))
