@@ -89,3 +89,10 @@ def run_xlsb_csv_export(indexed: DataFrame, target: str, columns: list[str], rep
     """UTF-8 CSV with a header and a leading unnamed index column, in index order."""
     out = indexed.orderBy("idx").select(F.col("idx").alias(""), *columns)
     write_csv(out, target, replace=replace)
+
+
+def run_product_xlsx_convert(spark: SparkSession, tables: str, target: str, replace: bool = False) -> None:
+    """Write the product rows as a Parquet table (an existing target is an error unless replacing)."""
+    from dropload.sinks.writers import write_parquet
+
+    write_parquet(product_xlsx_convert(spark, tables), target, replace=replace)

@@ -213,3 +213,10 @@ def xml_inferred_schema(spark: SparkSession, tables: str) -> DataFrame:
         .otherwise("string")
     )
     return agg.select("feed", "field", kind.alias("type"), F.col("filled").cast("bigint"))
+
+
+def run_stock_xml_convert(spark: SparkSession, tables: str, target: str, replace: bool = False) -> None:
+    """Write the converted stock rows as a Parquet table (an existing target is an error unless replacing)."""
+    from dropload.sinks.writers import write_parquet
+
+    write_parquet(stock_xml_convert(spark, tables), target, replace=replace)

@@ -133,3 +133,20 @@ def test_read_territory_lines_numbers_lines_per_file(spark, tmp_path):
     assert got == want
     snap = territory.build_territory_snapshot(lines).filter("line_no = 2").first()
     assert snap.brick == "SP000000 " and snap.cep == "00000000" and snap.regiao == "SUDESTE"
+
+
+def test_plain_table_writes_refuse_existing_target(spark, sf001, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from dropload.plans import workbooks, xmlfeeds
+
+    target = str(tmp_path / "stock")
+    xmlfeeds.run_stock_xml_convert(spark, sf001, target)
+    assert spark.read.parquet(target).count() == xmlfeeds.stock_xml_convert(spark, sf001).count()
+    with pytest.raises(AnalysisException):
+        xmlfeeds.run_stock_xml_convert(spark, sf001, target)
+    xmlfeeds.run_stock_xml_convert(spark, sf001, target, replace=True)
+    products = str(tmp_path / "products")
+    workbooks.run_product_xlsx_convert(spark, sf001, products)
+    assert spark.read.parquet(products).count() == workbooks.product_xlsx_convert(spark, sf001).count()
