@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from dropload.functions.values import decimal_text, int32_text, int64_text
 from dropload.sinks.writers import write_snapshot
-from dropload.sources.archives import expand_zip, members_ok
 from dropload.sources.drop import deliveries
-from dropload.sources.xmldocs import archive_xml_rows, document_failures, is_xml_member, rows_ok, xml_audit, xml_rows
+from dropload.sources.xmldocs import archive_xml_audit, archive_xml_rows, document_failures, rows_ok, xml_audit, xml_rows
 
 COST_PATTERN = "/comissao/tabela_zfat_*.zip"
 MIN_PRICE_PATTERN = "/comissao/tabela_zptl_ZV12_*.zip"
@@ -176,13 +175,9 @@ def xml_document_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Well-formedness, declared encoding, root and row count of every XML document."""
     path = f"{tables.rstrip('/')}/drop_files.parquet"
     name = F.lower(F.col("rel_path"))
-    zips = deliveries(spark, path, where=name.endswith(".zip"))
-    members = members_ok(expand_zip(zips)).filter(is_xml_member(F.col("member")))
+    zips = archive_xml_audit(deliveries(spark, path, where=name.endswith(".zip")))
     plain = deliveries(spark, path, where=name.endswith(".xml")).withColumn("member", F.lit(""))
-    docs = members.select("rel_path", "load_date", "member", "content").unionByName(
-        plain.select("rel_path", "load_date", "member", "content")
-    )
-    return xml_audit(docs).drop("error")
+    return zips.unionByName(xml_audit(plain)).drop("error")
 
 
 def xml_inferred_schema(spark: SparkSession, tables: str) -> DataFrame:

@@ -171,50 +171,71 @@ def document_failures(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("status") != "ok").select("rel_path", "load_date", "member", "status", "error")
 
 
+def audit_document(data: bytes):
+    """(well_formed, declared encoding, root tag, number of root children, error) of one document."""
+    root, rows, err = None, None, None
+    try:
+        depth, n = 0, 0
+        for event, elem in ET.iterparse(io.BytesIO(data), events=("start", "end")):
+            if event == "start":
+                depth += 1
+                if depth == 1:
+                    root = _local(elem.tag)
+                elif depth == 2:
+                    n += 1
+            else:
+                depth -= 1
+                if depth == 1:
+                    elem.clear()
+        rows = n
+    except Exception as exc:
+        root, rows, err = None, None, str(exc)[:500]
+    return err is None, declared_encoding(data), root, rows, err
+
+
+_AUDIT_ARROW = pa.schema(
+    [
+        ("rel_path", pa.string()),
+        ("load_date", pa.date32()),
+        ("member", pa.string()),
+        ("well_formed", pa.bool_()),
+        ("encoding", pa.string()),
+        ("root", pa.string()),
+        ("rows", pa.int64()),
+        ("error", pa.string()),
+    ]
+)
+
+
 def _audit_stream(batches):
-    schema = pa.schema(
-        [
-            ("rel_path", pa.string()),
-            ("load_date", pa.date32()),
-            ("member", pa.string()),
-            ("well_formed", pa.bool_()),
-            ("encoding", pa.string()),
-            ("root", pa.string()),
-            ("rows", pa.int64()),
-            ("error", pa.string()),
-        ]
-    )
     for batch in batches:
         d = batch.to_pydict()
-        out = {n: [] for n in schema.names}
+        out = {n: [] for n in _AUDIT_ARROW.names}
         for path, day, member, data in zip(d["rel_path"], d["load_date"], d["member"], d["content"]):
-            data = data or b""
-            root, rows, err = None, None, None
-            try:
-                depth, n = 0, 0
-                for event, elem in ET.iterparse(io.BytesIO(data), events=("start", "end")):
-                    if event == "start":
-                        depth += 1
-                        if depth == 1:
-                            root = _local(elem.tag)
-                        elif depth == 2:
-                            n += 1
-                    else:
-                        depth -= 1
-                        if depth == 1:
-                            elem.clear()
-                rows = n
-            except Exception as exc:
-                root, rows, err = None, None, str(exc)[:500]
-            out["rel_path"].append(path)
-            out["load_date"].append(day)
-            out["member"].append(member)
-            out["well_formed"].append(err is None)
-            out["encoding"].append(declared_encoding(data))
-            out["root"].append(root)
-            out["rows"].append(rows)
-            out["error"].append(err)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+            for k, v in zip(_AUDIT_ARROW.names, (path, day, member, *audit_document(data or b""))):
+                out[k].append(v)
+        yield pa.RecordBatch.from_pydict(out, schema=_AUDIT_ARROW)
+
+
+def _archive_audit_stream(batches, max_member_bytes):
+    for batch in batches:
+        d = batch.to_pydict()
+        out = {n: [] for n in _AUDIT_ARROW.names}
+        for path, day, blob in zip(d["rel_path"], d["load_date"], d["content"]):
+            members, err = open_members(blob or b"", max_member_bytes)
+            for name, _, data in members or []:
+                if name.lower().endswith(".xml"):
+                    for k, v in zip(_AUDIT_ARROW.names, (path, day, name, *audit_document(data))):
+                        out[k].append(v)
+        yield pa.RecordBatch.from_pydict(out, schema=_AUDIT_ARROW)
+
+
+def archive_xml_audit(files: DataFrame, max_member_bytes: int | None = None) -> DataFrame:
+    """:func:`xml_audit` of the '.xml' members of readable archives, unzipped and checked in one pass."""
+    cap = max_member_bytes or DEFAULT_MAX_MEMBER_BYTES
+    return files.select("rel_path", "load_date", "content").mapInArrow(
+        lambda it: _archive_audit_stream(it, cap), AUDIT_SCHEMA
+    )
 
 
 def xml_audit(docs: DataFrame) -> DataFrame:
