@@ -135,17 +135,26 @@ def distinct_payloads(files: DataFrame, max_copies: int = MAX_BROADCAST_ROWS) ->
     return kept.drop(*_SRC)
 
 
-def spread(files: DataFrame, min_partitions: int | None = None) -> DataFrame:
+# Inputs estimated above this size are never re-spread: they already come in
+# enough split-sized partitions, and hashing them would move their payloads.
+SPREAD_MAX_BYTES = 2 * 1024 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (for a scan: the files' size, pruned to the read columns)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(files: DataFrame, min_partitions: int | None = None, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
     """Spread a small input over all cores before an expensive decode.
 
-    A scan that yields fewer partitions than the cluster has cores holds at
-    most that many split-sized chunks, so hashing it by file key is cheap and
-    deterministic; large scans keep their own partitioning and no shuffle is added.
+    Only when the scan yields fewer partitions than there are cores *and* is
+    estimated at most ``max_bytes``: then hashing it by file key is cheap and
+    deterministic.  Larger scans keep their own partitioning; no shuffle is added.
     """
     spark = files.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
-    have = files.rdd.getNumPartitions()
-    if have >= want:
+    if files.rdd.getNumPartitions() >= want or estimated_bytes(files) > max_bytes:
         return files
     return files.repartition(want, *KEYS)
 

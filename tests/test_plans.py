@@ -42,3 +42,24 @@ def test_latest_version_pick_limits_before_shuffle(spark):
     df = spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
     plan = _plan(latest_by(df, ["k"], [F.col("v").desc()]))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_spread_only_small_inputs(spark, sf001):
+    from dropload.sources.drop import estimated_bytes, read_deliveries, spread
+
+    drop = read_deliveries(spark, f"{sf001}/drop_files.parquet")
+    assert 0 < estimated_bytes(drop) < 64 * 1024 * 1024
+    assert "Exchange" in _plan(spread(drop, min_partitions=64))
+    assert "Exchange" not in _plan(spread(drop, min_partitions=64, max_bytes=1024))
+
+
+def test_copy_removal_moves_no_payloads(spark, data_dir):
+    from dropload.sources.drop import distinct_payloads, read_deliveries
+
+    drop = read_deliveries(spark, f"{data_dir}/odd/drop_files.parquet")
+    plan = _plan(distinct_payloads(drop))
+    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
+    exchanges = [b for b in plan.split("\n\n") if b.lstrip("()0123456789 ").startswith("Exchange")]
+    assert exchanges
+    for block in exchanges:
+        assert "content" not in block
