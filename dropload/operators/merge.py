@@ -101,3 +101,26 @@ def run_latest_merge(incoming: DataFrame, target: str, day: str, keys: list[str]
     merged = merge_latest(previous_version(spark, target, day, schema), incoming.select(*cols), keys, order)
     write_version(merged, target, day)
     return read_version(spark, target, schema, day)
+
+
+def validity_history(daily: DataFrame, keys: list[str], tracked: list[str], day: str = "load_date") -> DataFrame:
+    """Validity-dated versions from one row per key and day.
+
+    Walking each key's days in order, a day whose tracked values differ from
+    the previous day's (two nulls are equal) opens a version; ``valid_to`` is
+    the next version's ``valid_from``.  The windows see at most one row per
+    key and day, so a frequently delivered key stays small.
+    """
+    from pyspark.sql import Window
+
+    by_day = Window.partitionBy(*keys).orderBy(day)
+    same = None
+    for c in tracked:
+        eq = F.col(c).eqNullSafe(F.lag(c).over(by_day))
+        same = eq if same is None else same & eq
+    first = F.lag(day).over(by_day).isNull()
+    starts = daily.withColumn("_new", F.when(first, True).otherwise(~same)).filter("_new")
+    starts = starts.select(*keys, F.col(day).alias("valid_from"), *tracked)
+    nxt = Window.partitionBy(*keys).orderBy("valid_from")
+    out = starts.withColumn("valid_to", F.lead("valid_from").over(nxt))
+    return out.select(*keys, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *tracked)

@@ -156,3 +156,19 @@ def run_outlet_merge(spark: SparkSession, tables: str, target: str, day: str) ->
         order = [F.col("OUT_DTALT").desc_nulls_last(), F.col("load_date").desc(), F.col("rel_path").desc(),
                  F.col("record_no").desc()]
         return run_latest_merge(rows, target, day, ["OUTLET_COD"], order, OUTLET_SCHEMA)
+
+
+OUTLET_TRACKED = ["OUT_ID", "OUT_BAND", "OUT_ATIVO", "OUT_STAT", "OUT_DTALT"]
+
+
+def outlet_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per outlet and load day: that day's last delivered record (greatest rel_path, then record)."""
+    rows = outlet_dbf_convert(spark, tables).filter(F.col("OUTLET_COD").isNotNull())
+    return latest_by(rows, ["OUTLET_COD", "load_date"], [F.col("rel_path").desc(), F.col("record_no").desc()])
+
+
+def outlet_changes_scd(spark: SparkSession, tables: str) -> DataFrame:
+    """Validity-dated history of outlet attributes: a version opens when a tracked value changes."""
+    from dropload.operators.merge import validity_history
+
+    return validity_history(outlet_daily(spark, tables), ["OUTLET_COD"], OUTLET_TRACKED)

@@ -50,3 +50,19 @@ def test_other_current_tables_merge_day_by_day(spark, odd, tmp_path):
         for day in _days(odd, prefix):
             cur = run(spark, odd, target, day)
         assert _rows(cur.select(*key_cols)) == _rows(batch(spark, odd)), prefix
+
+
+def test_outlet_history_batch_equals_day_by_day(spark, odd):
+    from pyspark.sql import functions as F
+
+    from dropload.operators.merge import scd_merge
+    from dropload.plans import dbase
+
+    daily = dbase.outlet_daily(spark, odd)
+    days = sorted(str(r[0]) for r in daily.select("load_date").distinct().collect())
+    history = spark.createDataFrame([], "OUTLET_COD string, valid_from date, valid_to date, is_current boolean, "
+                                        + ", ".join(f"{c} string" for c in dbase.OUTLET_TRACKED))
+    for day in days:
+        today = daily.filter(F.col("load_date") == F.lit(day).cast("date"))
+        history = scd_merge(history, today, ["OUTLET_COD"], dbase.OUTLET_TRACKED, day).cache()
+    assert _rows(history) == _rows(dbase.outlet_changes_scd(spark, odd))
