@@ -141,7 +141,7 @@ def _fit_linear(found: list[list[str]], toxic: np.ndarray, times: np.ndarray, st
     for row, f in enumerate(found):
         x[row, [place[s] for s in f]] = 1
     w, m, v = np.zeros(x.shape[1]), 0.0, 0.0
-    w[[place[s] for s in INSULTS]] = 1.0
+    w[[place[s] for s in INSULTS]] = 4.0  # unless votes say otherwise
     start = w.copy()
     for step in range(1, steps + 1):
         error = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - toxic) * times
