@@ -26,7 +26,7 @@ KEPT_NGRAMS = 20_000
 LONGEST = 4
 WORD = re.compile(r"[^\W\d_]+")
 #: Unseen words that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 @dataclass(frozen=True)

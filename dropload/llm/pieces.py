@@ -29,8 +29,8 @@ from dropload.llm.tables import read_table
 #: Stands for a space inside pieces.
 BLANK = "▁"
 #: Units whose ids a task remembers before it starts afresh, and texts that it hands on at once.
-REMEMBERED = 400_000
-PAIRS_REMEMBERED = 600_000
+REMEMBERED = 250_000
+PAIRS_REMEMBERED = 300_000
 ROWS_AT_ONCE = 500
 
 
@@ -80,7 +80,7 @@ class _Neighbours(dict):
 
 
 class PieceCodec(dict):
-    """Ids of each unit (a word with the spaces before it), found when first asked for."""
+    """Ids of each unit (a word with the spaces before it) as 32-bit integers, found when first asked for."""
 
     def __init__(self, vocabulary: PieceVocabulary):
         super().__init__()
@@ -126,8 +126,8 @@ class PieceCodec(dict):
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def __missing__(self, unit: str) -> tuple[int, ...]:
-        ids = tuple(chain.from_iterable(map(self._best, self.runs.findall(unit))))
+    def __missing__(self, unit: str) -> bytes:
+        ids = np.fromiter(chain.from_iterable(map(self._best, self.runs.findall(unit))), np.int32).tobytes()
         if len(unit) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -159,13 +159,12 @@ class PieceCodec(dict):
             at = came[at]
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        return list(chain.from_iterable(map(self.__getitem__, self.units.findall(BLANK + text.replace(" ", BLANK)))))
+    def encode(self, text: str) -> np.ndarray:
+        units = self.units.findall(BLANK + text.replace(" ", BLANK)) if text else []
+        return np.frombuffer(b"".join(map(self.__getitem__, units)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace").replace(BLANK, " ")[1:]
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode(errors="replace").replace(BLANK, " ")[1:]
 
 
 def worker_codec(vocabulary: PieceVocabulary) -> PieceCodec:
@@ -193,7 +192,7 @@ def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, key: str = "doc_i
                 texts = [t or "" for t in rows.column(1).to_pylist()]
                 ids = [codec.encode(t) for t in texts]
                 exact = [codec.decode(i) == t for i, t in zip(ids, texts)]
-                flat = np.fromiter(chain.from_iterable(ids), np.int32)
+                flat = np.concatenate(ids)
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.record_batch([rows.column(0), pa.ListArray.from_arrays(ends, flat), pa.array(exact)],
                                       ["key", "piece_ids", "exact"])
@@ -209,7 +208,7 @@ def decode_ids(rows: DataFrame, vocabulary: PieceVocabulary, ids: str = "piece_i
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = worker_codec(vocabulary)
         for column in columns:
-            yield pa.array([None if x is None else codec.decode(x) for x in column.to_pylist()], pa.string())
+            yield pa.array([None if x is None else codec.decode(np.array(x, np.int32)) for x in column.to_pylist()], pa.string())
 
     return rows.withColumn(text, decode(F.col(ids)))
 
