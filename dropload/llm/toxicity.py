@@ -99,28 +99,41 @@ def vote(text: str | None, signs: frozenset[str]) -> tuple[int, list[str]]:
     return bits, sorted(set(found))
 
 
-def label_model(votes: np.ndarray, times: np.ndarray, share: float = 0.1, rounds: int = 50) -> np.ndarray:
+def _shares(votes: np.ndarray, times: np.ndarray, rate: np.ndarray, least: float = 0.0) -> np.ndarray:
+    """Each voter's part of a vote: one, divided among the voters that fire together with it beyond their rates.
+
+    Correlations under ``least`` count as none.
+    """
+    apart = votes - rate
+    spread = np.sqrt(np.maximum((times[:, None] * apart**2).sum(axis=0), 1e-9))
+    together = np.clip((apart * times[:, None]).T @ apart / np.outer(spread, spread), 0, 1)
+    together[together < least] = 0
+    np.fill_diagonal(together, 1)
+    return 1 / together.sum(axis=1)
+
+
+def label_model(votes: np.ndarray, times: np.ndarray, share: float = 0.1, rounds: int = 40) -> np.ndarray:
     """Likelihood of toxicity for each distinct row of ``votes``, which occurs ``times`` times.
 
     Expectation-maximisation over the voters' hit and false-alarm rates.  Voters
     that fire together more often than these rates explain are correlated, and
-    share one vote in proportion.
+    share one vote in proportion: first those that plainly repeat one another,
+    then, once toxic texts are told apart, all that are correlated among these.
     """
-    hit, alarm = np.full(votes.shape[1], 0.5), np.full(votes.shape[1], 0.02)
-    weight = np.ones(votes.shape[1])
-    for _ in range(rounds):
-        odds = np.log(share / (1 - share)) + (votes * np.log(hit / alarm) + (1 - votes) * np.log((1 - hit) / (1 - alarm))) @ weight
-        toxic = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        a, b = toxic * times, (1 - toxic) * times
-        share = np.clip(a.sum() / times.sum(), 0.001, 0.5)
-        hit = np.clip((a @ votes + 0.5) / (a.sum() + 1), 0.01, 0.99)
-        alarm = np.clip((b @ votes + 0.01) / (b.sum() + 1), 1e-5, 0.5)
-        alarm = np.minimum(alarm, hit * 0.99)
-        apart = votes - hit
-        spread = np.sqrt(np.maximum((a[:, None] * apart**2).sum(axis=0), 1e-9))
-        together = np.clip((apart * a[:, None]).T @ apart / np.outer(spread, spread), 0, 1)
-        np.fill_diagonal(together, 1)
-        weight = 1 / together.sum(axis=1)
+    votes = votes[:, votes.any(axis=0)]
+    hit, alarm = np.full(votes.shape[1], 0.5), np.full(votes.shape[1], 0.002)  # signs are chosen to be precise
+    weight = _shares(votes, times, times @ votes / times.sum(), least=0.9)
+    for again in (False, True):
+        if again:
+            weight = np.minimum(weight, _shares(votes, a, hit, least=0.3))
+        for _ in range(rounds):
+            odds = np.log(share / (1 - share)) + (votes * np.log(hit / alarm) + (1 - votes) * np.log((1 - hit) / (1 - alarm))) @ weight
+            toxic = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+            a, b = toxic * times, (1 - toxic) * times
+            share = np.clip(a.sum() / times.sum(), 0.001, 0.5)
+            hit = np.clip((a @ votes + 0.5) / (a.sum() + 1), 0.01, 0.99)
+            alarm = np.clip((b @ votes + 0.01) / (b.sum() + 1), 1e-5, 0.5)
+            alarm = np.minimum(alarm, hit * 0.99)
     return toxic
 
 
