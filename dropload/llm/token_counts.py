@@ -82,6 +82,21 @@ def pre_token_table(docs: DataFrame, tokenizer: str, text: str = "text") -> Data
     return found.groupBy("pre_token").agg(F.sum("n").alias("n")).mapInPandas(encode, "pre_token string, n long, tokens long")
 
 
+def _most_common(table: DataFrame, most: int) -> DataFrame:
+    """The most frequent pre-tokens, ``most`` at most, cut where frequencies differ by about a tenth.
+
+    A sorted limit would send that many rows from every task to the driver.
+    """
+    band = F.floor(F.log2("n") * 8)
+    total, least = 0, float("inf")
+    for row in table.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        least = row["band"]
+    return table.filter(band >= F.lit(least))
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", common: int = COMMON) -> DataFrame:
     """Number of tokens of every text, as the tokenizer in ``tokenizer_file`` would give them.
 
@@ -94,7 +109,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = f.read()
     table = saved(pre_token_table(docs, tokenizer, text))
-    top = table.orderBy(F.desc("n"), "pre_token").limit(common).select("pre_token", "tokens").toPandas()
+    top = _most_common(table, common).select("pre_token", "tokens").toPandas()
     head = dict(zip(top["pre_token"], top["tokens"].tolist()))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
