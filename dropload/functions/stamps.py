@@ -13,5 +13,5 @@ def load_stamp(d: Column, base: str = "carga") -> Column:
 
 def parse_stamp(stamp: Column, base: str = "carga") -> Column:
     """The date a stamp names; null for any text not of that exact shape."""
-    shaped = stamp.rlike("^" + base + r"_[0-9]{2}_[0-9]{2}_[0-9]{4}$")
+    shaped = stamp.rlike("^" + base + r"_[0-9]{2}_[0-9]{2}_[0-9]{4}\z")
     return F.when(shaped, F.try_to_date(F.substring(stamp, len(base) + 2, 10), "dd_MM_yyyy"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 CNPJ_WEIGHTS_1 = [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]
 CNPJ_WEIGHTS_2 = [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def int32_text(text: Column) -> Column:
@@ -29,7 +29,7 @@ def decimal_text(text: Column) -> Column:
 
 
 def is_digits(text: Column, n: int) -> Column:
-    return F.coalesce(text.rlike(f"^[0-9]{{{n}}}$"), F.lit(False))
+    return F.coalesce(text.rlike(rf"^[0-9]{{{n}}}\z"), F.lit(False))
 
 
 def _digit(text: Column, i: int) -> Column:

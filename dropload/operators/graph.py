@@ -1,8 +1,8 @@
 """Iterative graph walks as Spark joins, with lineage cut every round.
 
-Both walks run a bounded number of join rounds, each checkpointed to the
-cluster's checkpoint folder, so a lost executor recomputes one round, not the
-whole history.
+Both walks run join rounds until nothing is left to follow.  Each round is
+checkpointed to the cluster's checkpoint folder, so a lost executor recomputes
+one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dropload.session import checkpoint_root
 
 
-def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(nodes: DataFrame) -> DataFrame:
     """Follow parent links to the root by pointer jumping.
 
     ``nodes`` has ``id`` and ``parent``.  A node stops the walk when its parent
@@ -35,9 +35,7 @@ def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         stops.alias("done"),
     ).checkpoint()
     pending = state.filter(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         t = state.select(
             F.col("id").alias("ptr"), F.col("ptr").alias("t_ptr"), F.col("dist").alias("t_dist"),
             F.col("root").alias("t_root"), F.col("done").alias("t_done"),
@@ -62,7 +60,7 @@ def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def simple_path_totals(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def simple_path_totals(edges: DataFrame) -> DataFrame:
     """Every node reachable from each parent over simple paths, with summed path products.
 
     ``edges`` has parent, child and qty.  Output: top, component, level (fewest
@@ -77,9 +75,7 @@ def simple_path_totals(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.array("parent", "child").alias("path"), F.col("qty"), F.lit(1).alias("level"),
     ).checkpoint()
     found = [frontier.select("top", "node", "qty", "level")]
-    for _ in range(max_rounds):
-        if frontier.limit(1).count() == 0:
-            break
+    while not frontier.isEmpty():
         frontier = _extend(frontier, e)
         frontier = frontier.checkpoint()
         found.append(frontier.select("top", "node", "qty", "level"))

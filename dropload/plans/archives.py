@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropload.sinks.writers import write_snapshot
-from dropload.sources.archives import DEFAULT_MAX_MEMBER_BYTES, archive_failures, expand_zip, members_ok
+from dropload.sources.archives import archive_failures, expand_zip, members_ok
 from dropload.sources.drop import deliveries
 
 
@@ -14,7 +14,7 @@ def zip_archives(spark: SparkSession, tables: str) -> DataFrame:
     return deliveries(spark, f"{tables.rstrip('/')}/drop_files.parquet", where=F.lower(F.col("rel_path")).endswith(".zip"))
 
 
-def zip_member_expand(spark: SparkSession, tables: str, max_member_bytes: int = DEFAULT_MAX_MEMBER_BYTES) -> DataFrame:
+def zip_member_expand(spark: SparkSession, tables: str, max_member_bytes: int | None = None) -> DataFrame:
     """Members of every readable archive: name, uncompressed size and md5.
 
     Same-named members of different archives stay apart, keyed by the
@@ -25,7 +25,7 @@ def zip_member_expand(spark: SparkSession, tables: str, max_member_bytes: int =
 
 
 def run_zip_member_expand(spark: SparkSession, tables: str, target: str, failures: str,
-                          max_member_bytes: int = DEFAULT_MAX_MEMBER_BYTES) -> None:
+                          max_member_bytes: int | None = None) -> None:
     """Write members (with their bytes) by load day, and the unreadable archives to ``failures``."""
     expanded = expand_zip(zip_archives(spark, tables), max_member_bytes).persist()
     try:

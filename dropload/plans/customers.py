@@ -68,14 +68,14 @@ def customer_root_account(spark: SparkSession, tables: str) -> DataFrame:
 
 def territory_by_cep(spark: SparkSession, tables: str) -> DataFrame:
     """The brick found on most territory rows of each 8-digit cep (ties: smallest brick)."""
-    snap = territory_snapshot(spark, tables).filter(F.col("cep").rlike("^[0-9]{8}$"))
+    snap = territory_snapshot(spark, tables).filter(F.col("cep").rlike(r"^[0-9]{8}\z"))
     counts = snap.groupBy("cep", "brick").agg(F.count(F.lit(1)).alias("_n"))
     return latest_by(counts, ["cep"], [F.col("_n").desc(), F.col("brick").asc()]).select("cep", "brick")
 
 
 def customer_cep(col: F.Column) -> F.Column:
     c = F.btrim(F.regexp_replace(col, "-", ""), F.lit(" "))
-    return F.when(c.rlike("^[0-9]{8}$"), c)
+    return F.when(c.rlike(r"^[0-9]{8}\z"), c)
 
 
 def build_territory_assign(master: DataFrame, by_cep: DataFrame) -> DataFrame:

@@ -71,14 +71,13 @@ def outlet_dbf_convert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def outlet_failures(files: DataFrame) -> DataFrame:
-    """Truncated files and files whose field count is not the declared 20."""
+    """Truncated files, unreadable headers and files whose field count is not the declared 20."""
     info = dbf_info(files)
     wrong = info.filter(F.col("header_ok") & (F.size("fields") != len(OUTLET_COLUMNS))).select(
         "rel_path", "load_date", F.lit("columns").alias("status"),
         F.format_string("%d fields, %d declared", F.size("fields"), F.lit(len(OUTLET_COLUMNS))).alias("error"),
     )
-    bad = info.filter(~F.col("header_ok")).select("rel_path", "load_date", F.lit("header").alias("status"), "error")
-    return dbf_truncated(files).unionByName(wrong).unionByName(bad)
+    return dbf_truncated(files).unionByName(wrong)
 
 
 def run_outlet_convert(spark: SparkSession, tables: str, target: str, failures: str) -> None:

@@ -159,7 +159,7 @@ def run_feed_landing(
         out = fetch(pending.drop("attempt")).join(pending.select(*KEYS, "attempt"), KEYS)
         out = out.withColumn("content", F.when(F.col("status") == "ok", F.col("content")))
         out = out.withColumn("attempt_id", F.lit(uuid.uuid4().hex))
-        out.repartition("load_date").write.mode("append").partitionBy("load_date", "attempt_id").parquet(target)
+        out.write.mode("append").partitionBy("load_date", "attempt_id").parquet(target)
     done = _committed(spark, target)
     if done is None:
         return spark.createDataFrame([], "load_date date, rel_path string, feed string, length bigint, md5 string")

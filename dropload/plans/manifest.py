@@ -166,7 +166,7 @@ def run_raw_landing_archive(spark: SparkSession, tables: str, target: str) -> No
     """Keep each day's raw files as a payload table partitioned by load_date."""
     from dropload.sinks.writers import write_snapshot
 
-    write_snapshot(raw_payloads(spark, tables), target)
+    write_snapshot(raw_payloads(spark, tables), target, rebalance=False)
 
 
 def feed_daily_completeness(spark: SparkSession, tables: str) -> DataFrame:
@@ -301,7 +301,7 @@ def run_delivery_quarantine(spark: SparkSession, tables: str, quarantine: str) -
 
     files = deliveries(spark, f"{tables.rstrip('/')}/drop_files.parquet")
     bad = integrity(files, keep_bad=True).filter(F.col("status") != "ok")
-    write_snapshot(bad.select(*KEYS, "status", "length", "content"), quarantine)
+    write_snapshot(bad.select(*KEYS, "status", "length", "content"), quarantine, rebalance=False)
     return spark.read.parquet(quarantine).drop("content")
 
 

@@ -15,15 +15,17 @@ def write_parquet(df: DataFrame, path: str, replace: bool = False) -> None:
     df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
 
 
-def write_snapshot(df: DataFrame, path: str, replace_days: bool = True) -> None:
+def write_snapshot(df: DataFrame, path: str, replace_days: bool = True, rebalance: bool = True) -> None:
     """Write ``df`` partitioned by load_date.
 
     With ``replace_days`` the days present in ``df`` are replaced and other days
     kept (dynamic partition overwrite); otherwise rows are appended.  The write
-    is rebalanced by load_date so each day lands in a few large files.
+    is rebalanced by load_date: a day lands in a few large files, written by as
+    many tasks as its size asks for.  Tables of whole payloads are better written
+    where they were read, with ``rebalance`` off.
     """
     spark = df.sparkSession
-    writer = df.repartition("load_date").write.partitionBy("load_date")
+    writer = (df.hint("rebalance", "load_date") if rebalance else df).write.partitionBy("load_date")
     if replace_days:
         prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -47,7 +49,7 @@ def write_routed(df: DataFrame, root: str, dataset_col: str = "dataset") -> None
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartition(dataset_col, "load_date").write.partitionBy(dataset_col, "load_date").mode("overwrite").parquet(root)
+        df.hint("rebalance", dataset_col, "load_date").write.partitionBy(dataset_col, "load_date").mode("overwrite").parquet(root)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 

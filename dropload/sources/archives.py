@@ -4,8 +4,8 @@ Decompression runs in ``mapInArrow`` on the executors, one archive at a time,
 so parallelism comes from the number of archives.  An archive is readable when
 its central directory can be read and every member decompresses with a
 matching CRC; otherwise it yields a single report row and no members.  Members
-larger than ``max_member_bytes`` make the archive unreadable too, which keeps
-a task's memory bounded.
+are checked block by block and then read one at a time, so an archive's size
+does not matter.  Only a caller's ``max_member_bytes`` rejects large members.
 """
 
 from __future__ import annotations
@@ -18,10 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_MEMBER_BYTES = 512 * 1024 * 1024
-# Decompressed bytes one archive may hold in total; larger archives are reported.
-DEFAULT_MAX_ARCHIVE_BYTES = 2 * 1024 * 1024 * 1024
 _BATCH_BYTES = 32 * 1024 * 1024
+_CHECK_BYTES = 1024 * 1024
 
 MEMBER_SCHEMA = (
     "rel_path string, load_date date, member string, member_index int, size bigint, "
@@ -29,8 +27,8 @@ MEMBER_SCHEMA = (
 )
 
 
-def open_members(blob: bytes, max_member_bytes: int):
-    """Return ([(name, index, bytes)], None) or (None, error)."""
+def open_members(blob: bytes, max_member_bytes: int | None = None):
+    """Return (iterator of (name, index, bytes), None) or (None, error)."""
     if not blob:
         return None, "empty file"
     try:
@@ -38,24 +36,20 @@ def open_members(blob: bytes, max_member_bytes: int):
         infos = zf.infolist()
     except Exception as exc:  # unreadable directory
         return None, f"bad archive: {exc}"
-    total = sum(i.file_size for i in infos if not i.is_dir())
-    if total > DEFAULT_MAX_ARCHIVE_BYTES:
-        return None, f"archive expands to {total} bytes, over {DEFAULT_MAX_ARCHIVE_BYTES}"
-    out = []
-    for i, info in enumerate(infos):
-        if info.is_dir():
-            continue
-        if info.file_size > max_member_bytes:
+    files = [(i, info) for i, info in enumerate(infos) if not info.is_dir()]
+    for _, info in files:
+        if max_member_bytes is not None and info.file_size > max_member_bytes:
             return None, f"member {info.filename} exceeds {max_member_bytes} bytes"
         try:
-            data = zf.read(info)
+            with zf.open(info) as member:
+                while member.read(_CHECK_BYTES):
+                    pass
         except Exception as exc:  # CRC mismatch, truncated data
             return None, f"bad member {info.filename}: {exc}"
-        out.append((info.filename, i, data))
-    return out, None
+    return ((info.filename, i, zf.read(info)) for i, info in files), None
 
 
-def _expand(batches, max_member_bytes: int, with_content: bool):
+def _expand(batches, max_member_bytes: int | None, with_content: bool):
     cols = {k: [] for k in ("rel_path", "load_date", "member", "member_index", "size", "md5", "content", "status", "error")}
     held = 0
 
@@ -105,7 +99,7 @@ def _expand(batches, max_member_bytes: int, with_content: bool):
 
 def expand_zip(
     files: DataFrame,
-    max_member_bytes: int = DEFAULT_MAX_MEMBER_BYTES,
+    max_member_bytes: int | None = None,
     with_content: bool = True,
 ) -> DataFrame:
     """One row per member of each archive in ``files`` (rel_path, load_date, content).
@@ -127,6 +121,6 @@ def archive_failures(expanded: DataFrame) -> DataFrame:
     return expanded.filter(F.col("status") != "ok").select("rel_path", "load_date", "status", "error")
 
 
-def zip_readable(blob: bytes, max_member_bytes: int = DEFAULT_MAX_MEMBER_BYTES) -> bool:
+def zip_readable(blob: bytes, max_member_bytes: int | None = None) -> bool:
     members, err = open_members(blob, max_member_bytes)
     return err is None

@@ -19,6 +19,7 @@ import datetime
 import struct
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +63,9 @@ def parse_header(head: bytes):
     return header_len, record_len, stated, last, fields
 
 
-def text_value(raw: bytes, ftype: str):
-    """One field's bytes as text by the rules above."""
-    s = raw.decode("cp1252", "replace").strip(" ")
+def typed_text(cell: str, ftype: str):
+    """One field's characters as text by the rules above."""
+    s = cell.strip(" ")
     if s == "" or s == "?" or s.strip("\x00") == "":
         return None
     t = ftype.upper()
@@ -150,7 +151,12 @@ def _records_stream(batches):
             if key not in headers:
                 if len(headers) > 1000:
                     headers.clear()
-                headers[key] = parse_header(head)
+                try:
+                    headers[key] = parse_header(head)
+                except ValueError:  # reported by dbf_truncated
+                    headers[key] = None
+            if headers[key] is None:
+                continue
             _, record_len, _, _, fields = headers[key]
             n = len(piece) // record_len if record_len else 0
             if n == 0:
@@ -161,7 +167,8 @@ def _records_stream(batches):
             cols = []
             for name, ftype, length, _, offset in fields:
                 block = arr[live, offset:offset + length]
-                cols.append([text_value(bytes(r), ftype) for r in block])
+                text, width = block.tobytes().decode("cp1252", "replace"), block.shape[1]  # one character a byte
+                cols.append([typed_text(text[i * width:(i + 1) * width], ftype) for i in range(len(live))])
             for j, i in enumerate(live):
                 out["rel_path"].append(path)
                 out["load_date"].append(day)
@@ -202,9 +209,24 @@ def dbf_records(files: DataFrame, range_records: int = DEFAULT_RANGE_RECORDS,
     return sliced.mapInArrow(_records_stream, RECORD_SCHEMA)
 
 
+def _header_errors(heads: pd.Series) -> pd.Series:
+    def error(head: bytes | None) -> str | None:
+        try:
+            parse_header(head or b"")
+        except ValueError as exc:
+            return str(exc)
+        return None
+
+    return heads.map(error)
+
+
 def dbf_truncated(files: DataFrame) -> DataFrame:
-    """Report rows for files shorter than their header promises."""
-    return header_numbers(files).filter(~F.col("complete")).select(
-        "rel_path", "load_date", F.lit("truncated").alias("status"),
-        F.format_string("%d of %d records present", F.col("present"), F.col("stated")).alias("error"),
+    """Report rows for files shorter than their header promises, and for those whose field list cannot be read."""
+    head = F.substring("content", 1, HEAD_BYTES)
+    checked = header_numbers(files).select(
+        "rel_path", "load_date", "complete", "present", "stated", F.pandas_udf(_header_errors, "string")(head).alias("header"))
+    return checked.filter(~F.col("complete") | F.col("header").isNotNull()).select(
+        "rel_path", "load_date", F.when(F.col("complete"), "header").otherwise("truncated").alias("status"),
+        F.when(F.col("complete"), F.col("header")).otherwise(
+            F.format_string("%d of %d records present", F.col("present"), F.col("stated"))).alias("error"),
     )

@@ -15,7 +15,7 @@ import xml.etree.ElementTree as ET
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dropload.sources.archives import DEFAULT_MAX_MEMBER_BYTES, zip_readable
+from dropload.sources.archives import zip_readable
 from dropload.sources.dbf import HEAD_BYTES, parse_header
 
 SCHEMA = "rel_path string, load_date date, bytes bigint, status string, length bigint, content binary"
@@ -38,7 +38,7 @@ def xml_well_formed(blob: bytes) -> bool:
         return False
 
 
-def file_status(name: str, blob: bytes, listed: int | None, max_member_bytes: int = DEFAULT_MAX_MEMBER_BYTES) -> str:
+def file_status(name: str, blob: bytes, listed: int | None, max_member_bytes: int | None = None) -> str:
     if not blob:
         return "empty"
     if listed is not None and len(blob) < listed:

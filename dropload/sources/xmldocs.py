@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropload.sources.archives import DEFAULT_MAX_MEMBER_BYTES, open_members
+from dropload.sources.archives import open_members
 
 ROWS_SCHEMA = (
     "rel_path string, load_date date, member string, row_no bigint, "
@@ -232,9 +232,8 @@ def _archive_audit_stream(batches, max_member_bytes):
 
 def archive_xml_audit(files: DataFrame, max_member_bytes: int | None = None) -> DataFrame:
     """:func:`xml_audit` of the '.xml' members of readable archives, unzipped and checked in one pass."""
-    cap = max_member_bytes or DEFAULT_MAX_MEMBER_BYTES
     return files.select("rel_path", "load_date", "content").mapInArrow(
-        lambda it: _archive_audit_stream(it, cap), AUDIT_SCHEMA
+        lambda it: _archive_audit_stream(it, max_member_bytes), AUDIT_SCHEMA
     )
 
 
@@ -300,8 +299,7 @@ def archive_xml_rows(files: DataFrame, row_tag: str | None, lower_keys: bool = F
     members fail their CRC.  Decompressed documents never leave the Python
     worker, which halves the Arrow traffic of a separate unzip stage.
     """
-    cap = max_member_bytes or DEFAULT_MAX_MEMBER_BYTES
     cols = ["rel_path", "load_date", "content"] + ([tag_col] if tag_col else [])
     return files.select(*cols).mapInArrow(
-        lambda it: _archive_rows_stream(it, row_tag, lower_keys, tag_col, cap), ROWS_SCHEMA
+        lambda it: _archive_rows_stream(it, row_tag, lower_keys, tag_col, max_member_bytes), ROWS_SCHEMA
     )
