@@ -28,6 +28,14 @@ def decimal_text(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def text_kind(text: Column) -> Column:
+    """'int', 'decimal', 'boolean' or 'string': what a delivered text can be read as."""
+    return (
+        F.when(int64_text(text).isNotNull(), "int").when(text.rlike(_DECIMAL), "decimal")
+        .when(F.lower(text).isin("true", "false"), "boolean").otherwise("string")
+    )
+
+
 def is_digits(text: Column, n: int) -> Column:
     return F.coalesce(text.rlike(rf"^[0-9]{{{n}}}\z"), F.lit(False))
 

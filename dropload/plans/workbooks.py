@@ -7,10 +7,13 @@ driver-side pandas, and many workbooks decode in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropload.functions.paths import file_name
+from dropload.functions.values import int64_text
+from dropload.operators.lookup import maybe_broadcast
+from dropload.session import load_table
 from dropload.sinks.writers import write_csv, write_snapshot
 from dropload.sources.drop import deliveries
 from dropload.sources.workbooks import workbook_catalog, workbook_grid
@@ -65,20 +68,56 @@ def run_market_snapshot(spark: SparkSession, tables: str, target: str) -> None:
     write_snapshot(market_xlsx_snapshot(spark, tables), target)
 
 
+def market_share_by_brand(spark: SparkSession, tables: str) -> DataFrame:
+    """Units share of each brand within its market, per load day.
+
+    A product counts once per brand that lists it; a market without units has
+    null shares.
+    """
+    listed = market_xlsx_snapshot(spark, tables).filter("MARKET_ID is not null and BRAND_ID is not null and PRODUCT_ID is not null")
+    listed = listed.select("load_date", "MARKET_ID", "BRAND_ID", int64_text(F.col("PRODUCT_ID")).alias("product_id")).distinct()
+    readings = load_table(spark, tables, "market_units").dropDuplicates(["reading_id"])
+    sold = readings.groupBy("load_date", "product_id").agg(F.sum("units").alias("units"))
+    brands = listed.join(sold, ["load_date", "product_id"], "left").groupBy("load_date", "MARKET_ID", "BRAND_ID").agg(
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"))
+    total = F.sum("units").over(Window.partitionBy("load_date", "MARKET_ID"))
+    return brands.withColumn("share", F.when(total != 0, F.col("units") / total))
+
+
+def xlsx_files(spark: SparkSession, tables: str) -> DataFrame:
+    return deliveries(spark, _drop(tables), where=F.lower(file_name(F.col("rel_path"))).endswith(".xlsx"))
+
+
+def workbook_header_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Every cell of every workbook under the name its workbook's first row gives the column."""
+    grid = workbook_grid(xlsx_files(spark, tables))
+    headers = grid.filter("book_row = 1 and exists(cells, text -> text is not null)").groupBy("rel_path", "load_date").agg(
+        F.min_by("cells", "sheet_index").alias("names"))
+    cells = grid.filter("book_row > 1").select(
+        "rel_path", "load_date", (F.col("book_row") - 2).alias("idx"), F.posexplode("cells").alias("at", "value"))
+    named = cells.filter("value is not null").join(maybe_broadcast(headers, materialize=True), ["rel_path", "load_date"], "left")
+    return named.select("rel_path", "load_date", "idx", (F.col("at") + 1).alias("col_no"),
+                        F.get("names", F.col("at")).alias("name"), "value")
+
+
+def unreadable_workbooks(spark: SparkSession, tables: str) -> DataFrame:
+    """Workbooks that do not decode, with the error."""
+    return workbook_catalog(xlsx_files(spark, tables)).filter(F.col("error").isNotNull()).select("rel_path", "load_date", "error")
+
+
 def xlsx_sheet_catalog(spark: SparkSession, tables: str) -> DataFrame:
-    files = deliveries(spark, _drop(tables), where=F.lower(file_name(F.col("rel_path"))).endswith(".xlsx"))
-    cat = workbook_catalog(files).filter(F.col("error").isNull())
+    cat = workbook_catalog(xlsx_files(spark, tables)).filter(F.col("error").isNull())
     return cat.select("rel_path", "load_date", "sheet_index", "sheet_name", "rows", "max_col")
 
 
 def build_indexed_sheets(workbooks: DataFrame, columns: list[str], binary: bool = True) -> DataFrame:
     """All sheets of each workbook as one table: the first row of the first sheet names
-    the columns, every later row of every sheet is data (later headers included).
+    the columns, every later row of every sheet is data (later headers and blank rows included).
 
     ``idx`` numbers each workbook's data rows from 0 in sheet then row order.
     The decoder numbers rows across sheets, so no sort or join is needed.
     """
-    data = workbook_grid(workbooks, binary=binary).withColumn("_n", F.col("book_pos")).filter(F.col("_n") > 1)
+    data = workbook_grid(workbooks, binary=binary, blank_rows=True).withColumn("_n", F.col("book_pos")).filter(F.col("_n") > 1)
     return data.select(
         "rel_path", "load_date", (F.col("_n") - 2).cast("bigint").alias("idx"),
         *[F.get(F.col("cells"), i).alias(c) for i, c in enumerate(columns)],

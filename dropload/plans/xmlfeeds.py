@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropload.functions.values import decimal_text, int32_text, int64_text
+from dropload.functions.values import decimal_text, int32_text, int64_text, text_kind
 from dropload.sinks.writers import write_snapshot
 from dropload.sources.drop import deliveries
 from dropload.sources.xmldocs import archive_xml_audit, archive_xml_rows, document_failures, rows_ok, xml_audit, xml_rows
@@ -194,14 +194,12 @@ def xml_inferred_schema(spark: SparkSession, tables: str) -> DataFrame:
     vals = rows.select("feed", F.explode("fields").alias("field", "text"))
     t = F.col("text")
     filled = t.isNotNull() & (t != "")
-    is_long = t.rlike(r"^[+-]?[0-9]+$") & t.try_cast("bigint").isNotNull()
-    is_num = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-    is_bool = F.lower(t).isin("true", "false")
+    of = text_kind(t)
     agg = vals.groupBy("feed", "field").agg(
         F.count(F.when(filled, 1)).alias("filled"),
-        F.min(F.when(filled, is_long)).alias("all_long"),
-        F.min(F.when(filled, is_num | is_long)).alias("all_num"),
-        F.min(F.when(filled, is_bool)).alias("all_bool"),
+        F.min(F.when(filled, of == "int")).alias("all_long"),
+        F.min(F.when(filled, of.isin("int", "decimal"))).alias("all_num"),
+        F.min(F.when(filled, of == "boolean")).alias("all_bool"),
     )
     kind = (
         F.when(F.col("all_long"), "bigint").when(F.col("all_num"), "double").when(F.col("all_bool"), "boolean")

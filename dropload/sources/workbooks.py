@@ -4,7 +4,8 @@ A workbook decodes in one task (``mapInArrow``) into a *grid*: one row per
 sheet row with ``sheet_index`` (1-based, workbook order), ``sheet_name``,
 ``row_no`` (the sheet's 1-based row number), ``row_pos`` (1-based among the
 sheet's rows holding cells), ``book_pos`` (the same across all sheets in
-order) and ``cells`` (texts by column
+order), ``book_row`` (like ``book_pos``, but each sheet counts from row 1 to its
+last row with a value, blank rows included) and ``cells`` (texts by column
 position, null where no cell).  Jobs bind columns with ``cells[i]``.
 
 Cell text: strings (shared, inline or rich) as stored; numbers without
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 
 GRID_SCHEMA = (
     "rel_path string, load_date date, sheet_index int, sheet_name string, row_no bigint, row_pos bigint, "
-    "book_pos bigint, cells array<string>"
+    "book_pos bigint, book_row bigint, cells array<string>"
 )
 CATALOG_SCHEMA = (
     "rel_path string, load_date date, sheet_index int, sheet_name string, rows bigint, max_col int, error string"
@@ -297,11 +298,21 @@ def read_xlsb(blob: bytes, first_sheet_only: bool = False):
 
 # ---------------------------------------------------------------- Spark stages
 
-def _grid_stream(batches, binary: bool, first_sheet_only: bool):
+def _with_blank_rows(rows):
+    """``rows`` with an empty one for each row number that a sheet leaves out."""
+    expected = 1
+    for row_no, cells in rows:
+        for missing in range(expected, row_no):
+            yield missing, {}
+        yield row_no, cells
+        expected = row_no + 1
+
+
+def _grid_stream(batches, binary: bool, first_sheet_only: bool, blank_rows: bool):
     schema = pa.schema([
         ("rel_path", pa.string()), ("load_date", pa.date32()), ("sheet_index", pa.int32()),
         ("sheet_name", pa.string()), ("row_no", pa.int64()), ("row_pos", pa.int64()),
-        ("book_pos", pa.int64()), ("cells", pa.list_(pa.string())),
+        ("book_pos", pa.int64()), ("book_row", pa.int64()), ("cells", pa.list_(pa.string())),
     ])
     reader = iter_xlsb if binary else iter_xlsx
     for batch in batches:
@@ -311,18 +322,21 @@ def _grid_stream(batches, binary: bool, first_sheet_only: bool):
             # A workbook is all or nothing: rows are staged until it decodes to the end.
             staged = {n: [] for n in schema.names}
             try:
-                book = 0
+                book = before = 0
                 for si, (name, rows) in enumerate(reader(blob or b"", first_sheet_only), start=1):
-                    pos = 0
-                    for row_no, cells in rows:
-                        if not cells:
+                    pos = last = 0
+                    for row_no, cells in _with_blank_rows(rows) if blank_rows else rows:
+                        if not cells and not blank_rows:
                             continue
+                        if any(text is not None for text in cells.values()):
+                            last = row_no
                         pos += 1
                         book += 1
-                        width = max(cells) + 1
-                        for k, v in zip(schema.names, (path, day, si, name, row_no, pos, book,
+                        width = max(cells, default=-1) + 1
+                        for k, v in zip(schema.names, (path, day, si, name, row_no, pos, book, before + row_no,
                                                        [cells.get(i) for i in range(width)])):
                             staged[k].append(v)
+                    before += last
             except Exception:
                 continue
             for k in schema.names:
@@ -360,10 +374,14 @@ def _catalog_stream(batches, binary: bool):
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
-def workbook_grid(files: DataFrame, binary: bool = False, first_sheet_only: bool = False) -> DataFrame:
-    """Grid rows of each workbook in ``files``; unreadable workbooks give no rows."""
+def workbook_grid(files: DataFrame, binary: bool = False, first_sheet_only: bool = False,
+                  blank_rows: bool = False) -> DataFrame:
+    """Grid rows of each workbook in ``files``; unreadable workbooks give no rows.
+
+    Rows without cells are left out unless ``blank_rows``.
+    """
     src = files.select("rel_path", "load_date", "content")
-    return src.mapInArrow(lambda it: _grid_stream(it, binary, first_sheet_only), GRID_SCHEMA)
+    return src.mapInArrow(lambda it: _grid_stream(it, binary, first_sheet_only, blank_rows), GRID_SCHEMA)
 
 
 def workbook_catalog(files: DataFrame, binary: bool = False) -> DataFrame:
