@@ -5,10 +5,11 @@ number of holders.  Texts whose shingles are mostly theirs alone can have no
 partner and drop out.  The others are listed under their rarest shingles only:
 a text skips the list positions from which it could no longer share enough.
 
-Each list is then answered through one of its sets, the leader.  Sets similar
-to the leader are connected by that alone and are never compared among
-themselves; for the others, the overlap of both sides with the leader bounds
-what they can share, and only sets that pass this bound are counted out.
+Lists are merged under one of their sets, the leader.  All pairs of a merged list
+are compared inside the tasks, each under the first leader that both sets have
+in common, and leave only each set's number of partners and what it is connected
+to.  A long list is cut into blocks by size and by the share of unshared
+shingles; each pair of blocks that can hold similar sets is a group of its own.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropload.llm.tables import read_table, saved
@@ -29,8 +30,10 @@ SHINGLE = 5
 SIMILAR = 80
 #: Text bytes that one hash range of the index should answer for, and that are cut into shingles at once.
 RANGE_BYTES, SLICE_BYTES = 6_000_000, 8_000_000
-#: Shingles compared in one task at a time, on average.
-BLOCK_SHINGLES = 1_000_000
+#: Shingles compared in one task at a time, on average, and those that a set counts for at least.
+BLOCK_SHINGLES, LEAST_WEIGHT = 1_000_000, 100
+#: Pairs of sets, and holders looked up, that are in memory at a time.
+STRIP_CELLS = 4_000_000
 MIX = np.random.default_rng(1).integers(1, 2**63, SHINGLE + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -143,92 +146,125 @@ def _shared_shingles(docs: DataFrame, key: str, text: str) -> DataFrame:
 SHARED = ["set_no", "shingle", "times", "doc", "set_id", "n"]
 
 
-class _Group:
-    """Sets of one block of a list, answered through the list's leader."""
-
-    def __init__(self, rows: pd.DataFrame):
-        rows = rows.sort_values("role", kind="stable")  # the leader comes first
-        self.ids, self.n = rows["set_id"].to_numpy(), rows["n"].to_numpy()
-        self.sets = [np.asarray(s) for s in rows["shingles"]]
-        self.visits = rows["role"].to_numpy() == 2
-        self.shared = np.array([len(s) for s in self.sets])
-        shingles = np.concatenate(self.sets)
-        order = np.argsort(shingles, kind="stable")
-        self.holders = np.repeat(np.arange(len(self.sets)), self.shared)[order]
-        self.shingles = shingles[order]
-
-    def overlaps(self, one: int) -> np.ndarray:
-        """Shingles that a set shares with each set of the group."""
-        begins, ends = (np.searchsorted(self.shingles, self.sets[one], side) for side in ("left", "right"))
-        return np.bincount(np.concatenate([self.holders[a:b] for a, b in zip(begins, ends)]), minlength=len(self.sets))
-
-    def similar(self, one: int, overlap: np.ndarray) -> np.ndarray:
-        return overlap * 100 >= (self.n[one] + self.n - overlap) * SIMILAR
-
-    def links(self) -> tuple[list[tuple[int, int]], np.ndarray]:
-        """Enough links to connect all sets that similar pairs connect, and the sets that are not similar to the leader."""
-        with_leader = self.overlaps(0)
-        near = self.similar(0, with_leader)
-        group = np.where(near, 0, np.arange(len(self.sets)))
-        found = [(self.ids[0], self.ids[i]) for i in np.flatnonzero(near & ~self.visits) if i]
-        rest, beyond = np.flatnonzero(~near), self.shared - with_leader
-        for one in rest:
-            most = np.minimum(with_leader[one], with_leader) + np.minimum(beyond[one], beyond)
-            if not (self.similar(one, most) & (group != group[one])).any():
+class _Holders:
+    """For sets of one side (``rows``), how many values each shares with every set of the other (``columns``)."""
+
+    def __init__(self, rows: list[np.ndarray], columns: list[np.ndarray]):
+        sizes = np.array([len(s) for s in rows])
+        self.ends, self.width = np.append(0, np.cumsum(sizes)), len(columns)
+        found, value = np.unique(np.concatenate([*rows, *columns]), return_inverse=True)
+        self.value, theirs = value[:self.ends[-1]], value[self.ends[-1]:]
+        holder = np.repeat(np.arange(self.width), [len(s) for s in columns])
+        self.times = np.bincount(theirs, minlength=len(found))
+        self.begins = np.cumsum(self.times) - self.times
+        self.holder = holder[np.argsort(theirs, kind="stable")]
+        # values that many sets hold are multiplied out, the others looked up
+        self.common = self.times * 8 > self.width
+        self.place = np.cumsum(self.common) - 1
+        self.table = np.zeros((self.width, int(self.common.sum())), np.float32)
+        many = self.common[theirs]
+        self.table[holder[many], self.place[theirs[many]]] = 1
+        looked_up = np.append(0, np.cumsum(np.where(self.common, 0, self.times)[self.value]))
+        self.cost = np.diff(looked_up[self.ends])
+
+    def shared(self, start: int, stop: int) -> np.ndarray:
+        value = self.value[self.ends[start]:self.ends[stop]]
+        row = np.repeat(np.arange(stop - start), np.diff(self.ends[start:stop + 1]))
+        many = self.common[value]
+        held = np.zeros((stop - start, self.table.shape[1]), np.float32)
+        held[row[many], self.place[value[many]]] = 1
+        rare, times = value[~many], self.times[value[~many]]
+        at = np.repeat(self.begins[rare] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        cells = np.repeat(row[~many], times) * self.width + self.holder[at]
+        return held @ self.table.T + np.bincount(cells, minlength=(stop - start) * self.width).reshape(-1, self.width)
+
+
+def _partners(group: pd.DataFrame) -> pd.DataFrame:
+    """Each set's number of similar texts in the other block, and a set that similar pairs connect it to.
+
+    Pairs that also meet under an earlier leader are left to that one.
+    """
+    group = group.sort_values("side", kind="stable")
+    within = group["low"].iloc[0] == group["high"].iloc[0]
+    cut = len(group) if within else int((group["side"] == 0).sum())
+    rows, columns = slice(0, cut), slice(0 if within else cut, len(group))
+    ids, n, copies = (group[c].to_numpy() for c in ("set_id", "n", "copies"))
+    partners, joined = np.zeros(len(group), np.int64), np.arange(len(group))
+    if cut and columns.start < len(group) and len(group) > 1:
+        sets, earlier = ([np.asarray(s, np.int64) for s in group[c]] for c in ("shingles", "earlier"))
+        overlap, met = _Holders(sets[rows], sets[columns]), _Holders(earlier[rows], earlier[columns])
+        strip = np.cumsum(overlap.cost + met.cost + overlap.width) // STRIP_CELLS
+        starts = np.unique(strip, return_index=True)[1]
+        for start, stop in zip(starts, np.append(starts[1:], cut)):
+            fresh = met.shared(start, stop) == 0
+            if within:
+                fresh[np.arange(stop - start), np.arange(start, stop)] = False
+            if not fresh.any():
                 continue
-            partners = np.flatnonzero(self.similar(one, self.overlaps(one)))
-            for other in np.unique(group[partners], return_index=True)[1]:
-                other = partners[other]
-                if group[other] != group[one]:
-                    found.append((self.ids[one], self.ids[other]))
-                    group[group == group[other]] = group[one]
-        return found, rest[~self.visits[rest]]
-
-
-def _answer(rows: DataFrame) -> DataFrame:
-    """Links within each block, and each set that is not similar to its leader (with a null partner)."""
+            both = overlap.shared(start, stop)
+            similar = fresh & (both * 100 >= (n[start:stop, None] + n[columns] - both) * SIMILAR)
+            partners[start:stop] += similar @ copies[columns]
+            if not within:
+                partners[columns] += copies[start:stop] @ similar
+            for one in np.flatnonzero(similar.any(axis=1)):
+                others = joined[columns][similar[one]]
+                if (others != joined[start + one]).any():
+                    joined[np.isin(joined, others)] = joined[start + one]
+    some = partners > 0
+    return pd.DataFrame({"set_id": ids[some], "partners": partners[some], "other": ids[joined[some]]})
+
+
+def _blocks(pairs: DataFrame) -> DataFrame:
+    """For each leader whose list is too long for one task: the number of blocks of each kind of set (a map).
+
+    A kind is twice the size class, plus one for sets with so many shingles of
+    their own that no two of them can be similar.
+    """
+    weight = F.greatest(F.col("n") - F.col("alone"), F.lit(LEAST_WEIGHT))
+    kinds = pairs.groupBy("leader", _kind().alias("kind")).agg(F.sum(weight).alias("weight"))
+    parts = F.struct("kind", F.ceil(F.col("weight") * 2 / BLOCK_SHINGLES).cast("int").alias("parts"))
+    return kinds.groupBy("leader").agg(F.sum("weight").alias("weight"), F.map_from_entries(F.collect_list(parts)).alias("blocks")).filter(
+        F.col("weight") > BLOCK_SHINGLES).drop("weight")
 
-    def answer(group: pd.DataFrame) -> pd.DataFrame:
-        own = _Group(group)
-        links, rest = own.links()
-        out = pd.DataFrame(links, columns=["a", "b"], dtype="Int64")
-        apart = pd.DataFrame({"a": own.ids[rest], "b": pd.array([None] * len(rest), dtype="Int64")})
-        return pd.concat([out, apart]).assign(leader=group["leader"].iloc[0], block=group["block"].iloc[0])
 
-    return rows.groupBy("leader", "block").applyInPandas(answer, "a long, b long, leader long, block int")
+def _kind() -> Column:
+    # similar sets are in the same size class or in adjacent ones
+    size = F.floor(F.log(F.col("n")) / float(np.log(101 / SIMILAR))).cast("int")
+    own = F.col("alone") * 2 * SIMILAR > (F.col("n") - F.col("alone")) * (100 - SIMILAR)
+    return size * 2 + own.cast("int")
 
 
-def similar_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between the ids of different sets that connect exactly what the similar pairs connect.
+def similar_partners(sets: DataFrame) -> DataFrame:
+    """How many texts of other sets each set is similar to, in portions to be added up: set_id, partners and other.
 
-    ``sets`` has one row for each distinct set: set_id, n and shingles, as shared with others and rarest first.
+    The pairs (set_id, other) connect exactly what the similar pairs connect.
+    ``sets`` has one row for each distinct set: set_id, n, copies (texts with
+    this set) and shingles, as shared with others and rarest first.
     """
     alone = F.col("n") - F.size("shingles")
     prefix = F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1 - alone
-    lists = sets.select("set_id", alone.alias("alone"), F.explode(F.slice("shingles", F.lit(1), prefix.cast("int"))).alias("shingle"))
+    lists = sets.select("set_id", "n", alone.alias("alone"), F.explode(F.slice("shingles", F.lit(1), prefix.cast("int"))).alias("shingle"))
     leaders = lists.groupBy("shingle").agg(
         F.min(F.struct("alone", "set_id")).alias("first"), F.count("*").alias("holders")).filter("holders > 1")
-    pairs = saved(lists.join(leaders, "shingle").select(F.col("first.set_id").alias("leader"), "set_id").distinct())
-
-    weights = sets.select("set_id", F.size("shingles").alias("weight"))
-    blocks = pairs.join(weights, "set_id").groupBy("leader").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    dealt = pairs.join(blocks, "leader")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    members = dealt.filter("set_id != leader").select(
-        "leader", "set_id", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int").alias("block"), F.lit(1).alias("role"))
-    heads = blocks.select("leader", F.col("leader").alias("set_id"), every, F.lit(0).alias("role"))
-    placed = heads.unionByName(members)
-    answers = saved(_answer(placed.join(sets, "set_id")))
-    links = answers.filter("b is not null").select("a", "b")
-
-    # a list of several blocks: sets that are not similar to its leader also visit its other blocks
-    visitors = answers.filter("b is null").join(blocks.filter("blocks > 1"), "leader").select(
-        "leader", F.col("a").alias("set_id"), F.col("block").alias("own"), every).filter("block != own")
-    visitors = saved(visitors.select("leader", "set_id", "block", F.lit(2).alias("role")))
-    if visitors.isEmpty():
-        return links
-    visited = placed.join(visitors.select("leader", "block").distinct(), ["leader", "block"], "left_semi")
-    return links.unionByName(_answer(visited.unionByName(visitors).join(sets, "set_id")).filter("b is not null").select("a", "b"))
+    pairs = saved(lists.join(leaders, "shingle").select(F.col("first.set_id").alias("leader"), "set_id", "n", "alone").distinct())
+
+    listed = pairs.groupBy("set_id").agg(F.sort_array(F.collect_list("leader")).alias("leaders")).join(sets, "set_id")
+    listed = listed.select("*", alone.alias("alone"), F.posexplode("leaders").alias("before", "leader"))
+    listed = listed.withColumn("earlier", F.slice("leaders", F.lit(1), F.col("before"))).join(
+        F.broadcast(_blocks(pairs)), "leader", "left")  # one row for a million listed shingles at most
+    kind = _kind()
+    number = lambda kind, part: kind.cast("long") * 2**32 + part
+    facing = F.filter(F.map_keys("blocks"), lambda k: (F.abs(F.floor(k / 2) - F.floor(kind / 2)) <= 1) & (k % 2 + kind % 2 < 2))
+    others = F.flatten(F.transform(facing, lambda k: F.transform(
+        F.sequence(F.lit(0), F.col("blocks")[k] - 1), lambda part: number(k, part))))
+    own = number(kind, F.pmod(F.xxhash64("set_id"), F.col("blocks")[kind]))
+    whole = F.col("blocks").isNull()
+    placed = listed.withColumn("own", F.when(whole, F.lit(0).cast("long")).otherwise(own)).withColumn(
+        "facing", F.explode(F.when(whole, F.array(F.lit(0).cast("long"))).otherwise(others)))
+    return placed.select(
+        "leader", F.least("own", "facing").alias("low"), F.greatest("own", "facing").alias("high"),
+        (F.col("own") > F.col("facing")).cast("int").alias("side"), "set_id", "n", "copies", "shingles", "earlier",
+    ).groupBy("leader", "low", "high").applyInPandas(_partners, "set_id long, partners long, other long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -256,20 +292,27 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """Group texts that chains of similar pairs connect.
 
     Two texts are similar when they share at least 80 % of all their distinct
-    five-word shingles.  Returns key, n_shingles and component_id (the least key
-    of the group), one row for each input row.  Null texts and those without
+    five-word shingles.  Returns key, n_shingles, component_id (the least key of
+    the group) and n_links (the number of other rows with a similar text), one
+    row for each input row.  Null texts and those without
     words have no shingles and form groups of their own; repeated rows are
     similar to each other.  Null keys are grouped but never name a group of
     others.  Other columns are ignored.
     """
     sets = saved(_shared_shingles(docs, key, text))
-    distinct = saved(sets.filter("shingles is not null").dropDuplicates(["set_id"]).select("set_id", "n", "shingles"))
-    roots = connected(similar_links(distinct))
-    texts = sets.filter("n > 0").select("set_id", "n", "docs").join(roots, F.col("set_id") == F.col("node"), "left").select(
-        F.coalesce("root", "set_id").alias("root"), "n", "docs")
+    copies = sets.filter("n > 0").groupBy("set_id").agg(F.sum(F.size("docs")).alias("copies"))
+    distinct = saved(sets.filter("shingles is not null").dropDuplicates(["set_id"]).select("set_id", "n", "shingles").join(copies, "set_id"))
+    found = saved(similar_partners(distinct))
+    roots = connected(found.select(F.col("set_id").alias("a"), F.col("other").alias("b")))
+    partners = found.groupBy("set_id").agg(F.sum("partners").alias("partners"))
+    links = copies.join(partners, "set_id", "left").select(
+        "set_id", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
+    texts = sets.filter("n > 0").select("set_id", "n", "docs").join(links, "set_id").join(
+        roots, F.col("set_id") == F.col("node"), "left").select(F.coalesce("root", "set_id").alias("root"), "n", "docs", "n_links")
     names = texts.groupBy("root").agg(F.min(F.array_min("docs")).alias("component_id"))
-    grouped = texts.join(names, "root").select(F.explode("docs").alias(key), F.col("n").alias("n_shingles"), "component_id")
-    single = sets.filter("n = 0").select(F.explode("docs").alias(key), F.col("n").alias("n_shingles")).withColumn("component_id", F.col(key))
+    grouped = texts.join(names, "root").select(F.explode("docs").alias(key), F.col("n").alias("n_shingles"), "component_id", "n_links")
+    single = sets.filter("n = 0").select(F.explode("docs").alias(key), F.col("n").alias("n_shingles")).withColumn(
+        "component_id", F.col(key)).withColumn("n_links", F.lit(0).cast("long"))
     return grouped.unionByName(single)
 
 

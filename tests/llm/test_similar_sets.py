@@ -13,7 +13,7 @@ def shingles(text):
 
 
 def brute(texts):
-    sets, parent = [shingles(t) for t in texts], list(range(len(texts)))
+    sets, parent, links = [shingles(t) for t in texts], list(range(len(texts))), [0] * len(texts)
 
     def root(i):
         while parent[i] != i:
@@ -24,7 +24,9 @@ def brute(texts):
         for j in range(i):
             if a and sets[j] and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
                 parent[max(root(i), root(j))] = min(root(i), root(j))
-    return {i: (len(s), root(i)) for i, s in enumerate(sets)}
+                links[i] += 1
+                links[j] += 1
+    return {i: (len(s), root(i), links[i]) for i, s in enumerate(sets)}
 
 
 def corpus():
@@ -43,10 +45,11 @@ def corpus():
 
 
 @pytest.mark.parametrize("block", [1_000_000, 800])
-def test_components_equal_brute_force(spark, monkeypatch, block):
+def test_components_and_links_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", block)
     texts = corpus()
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_texts(documents(spark, texts).repartition(5)).collect()}
+    rows = similar_texts(documents(spark, texts).repartition(5)).collect()
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in rows}
     assert got == brute(texts)
 
 
