@@ -60,3 +60,18 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4]
     assert similar_texts(documents(spark, [])).count() == 0
+
+
+def test_long_lists_are_compared_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", 4000)
+    compared, sizes = similar_sets._partners, spark.sparkContext.accumulator(0)
+
+    def counted(group):
+        sizes.add(int(group["shingles"].map(len).sum() > 3 * 4000))
+        return compared(group)
+
+    monkeypatch.setattr(similar_sets, "_partners", counted)
+    shared = prose(1, 174)  # 170 shingles in all texts and 30 in one: no two are similar
+    texts = [f"{shared} {prose(100 + i, 30)}" for i in range(150)]
+    assert {r["n_links"] for r in similar_texts(documents(spark, texts)).collect()} == {0}
+    assert sizes.value == 0
