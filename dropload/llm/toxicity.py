@@ -2,9 +2,9 @@
 
 Many imprecise voters look at a text: lexicons and word-beginning patterns found
 in reviewed documents, a standing list of insults, and patterns of shouting.  A
-generative model of the votes estimates how accurate each voter is and which of
-them repeat one another, and so how likely each text is toxic.  A linear
-classifier over single words learns from these likelihoods, not from labels.
+generative model of the votes on all texts estimates how accurate each voter is
+and which of them repeat one another, and so how likely each text is toxic.  A
+linear classifier over single words learns from these likelihoods, not from labels.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dropload.llm.tables import bounded_sample, in_fold, read_table, saved
 
-#: Reviewed documents that lexicons are drawn from, and documents that voters vote on, at most.
+#: Reviewed documents that lexicons are drawn from, and other documents that the classifier is fitted on with them, at most.
 SAMPLE_DOCS = 12_000
 #: Signs of toxicity kept at most, the strongest first, and the evidence (in nats) that each must have.
 KEPT_SIGNS = 4000
@@ -82,21 +84,58 @@ def find_signs(reviewed: DataFrame, text: str = "text", toxic: str = "toxic") ->
     return [r["sign"] for r in strong.orderBy(F.desc("evidence"), "sign").limit(KEPT_SIGNS).collect()]
 
 
+def _word_vote(word: str, signs: frozenset[str]) -> tuple[int, list[str]]:
+    bits, found = 0, []
+    if word in INSULTS:
+        bits |= 1 << (VOTERS - 2)
+        found.append(word)
+    for sign in signs_of(word):
+        if sign in signs:
+            own = zlib.crc32(sign.encode())
+            bits |= 1 << (WORD_LEXICONS + own % BEGINNING_LEXICONS if sign.endswith("*") else own % WORD_LEXICONS)
+            found.append(sign)
+    return bits, found
+
+
+def _shouts(text: str | None) -> int:
+    return 1 << (VOTERS - 1) if SHOUTING.search(text or "") else 0
+
+
 def vote(text: str | None, signs: frozenset[str]) -> tuple[int, list[str]]:
     """The voters that call a text toxic, as bits, and the signs found in it."""
-    bits, found = 0, []
+    bits, found = _shouts(text), set()
     for word in _words(text):
-        if word in INSULTS:
-            bits |= 1 << (VOTERS - 2)
-            found.append(word)
-        for sign in signs_of(word):
-            if sign in signs:
-                own = zlib.crc32(sign.encode())
-                bits |= 1 << (WORD_LEXICONS + own % BEGINNING_LEXICONS if sign.endswith("*") else own % WORD_LEXICONS)
-                found.append(sign)
-    if SHOUTING.search(text or ""):
-        bits |= 1 << (VOTERS - 1)
-    return bits, sorted(set(found))
+        own, seen = _word_vote(word, signs)
+        bits |= own
+        found.update(seen)
+    return bits, sorted(found)
+
+
+class _Votes(dict):
+    """The voters that each word makes vote."""
+
+    def __init__(self, signs: frozenset[str]):
+        super().__init__()
+        self.signs = signs
+
+    def __missing__(self, word: str) -> int:
+        bits = _word_vote(word, self.signs)[0]
+        if len(self) < 1_000_000:
+            self[word] = bits
+        return bits
+
+
+def count_votes(texts: DataFrame, signs: frozenset[str]) -> dict[int, int]:
+    """How many of all ``texts`` (one column) each combination of voters calls toxic: 256 combinations at most."""
+
+    @F.pandas_udf("int")
+    def votes(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        of = _Votes(signs)
+        for series in columns:
+            yield pd.Series([reduce(or_, map(of.__getitem__, _words(t)), _shouts(t)) for t in series], dtype=np.int32)
+
+    rows = texts.select(votes(F.col(texts.columns[0])).alias("votes")).groupBy("votes").agg(F.count("*").alias("n")).collect()
+    return {r["votes"]: r["n"] for r in rows}
 
 
 def _shares(votes: np.ndarray, times: np.ndarray, rate: np.ndarray, least: float = 0.0) -> np.ndarray:
@@ -166,8 +205,9 @@ def _fit_linear(found: list[list[str]], toxic: np.ndarray, times: np.ndarray, st
 
 def learn_toxicity(docs: DataFrame, reviewed: DataFrame, text: str = "text", toxic: str = "toxic",
                    sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Learn from ``reviewed`` (texts with a 0/1 column) which signs to vote by, and from the votes on ``docs`` the rest.
+    """Learn from ``reviewed`` (texts with a 0/1 column) which signs to vote by, and from the votes on all ``docs`` the rest.
 
+    The classifier is fitted on up to ``sample_docs`` reviewed texts and as many others, so that each sign gets a weight.
     Rows with a null text or label have no part in it.  Without reviewed rows
     only the standing insults and patterns vote.
     """
@@ -178,13 +218,16 @@ def learn_toxicity(docs: DataFrame, reviewed: DataFrame, text: str = "text", tox
     def ballot(series: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([vote(t, signs) for t in series], columns=["votes", "found"])
 
-    some = bounded_sample(docs.filter(F.col(text).isNotNull()).select(F.col(text)), sample_docs, seed=22)
-    rows = some.select(ballot(F.col(text)).alias("b")).groupBy("b.votes", "b.found").agg(F.count("*").alias("n")).toPandas()
-    if rows.empty:
+    texts = docs.filter(F.col(text).isNotNull()).select(F.col(text))
+    counts = count_votes(texts, signs)
+    if not counts:
         return ToxicityModel(dict.fromkeys(INSULTS, 4.0), -3.0)
-    votes = (rows["votes"].to_numpy()[:, None] >> np.arange(VOTERS)) & 1
-    times = rows["n"].to_numpy(np.float64)
-    return _fit_linear([list(f) for f in rows["found"]], label_model(votes.astype(np.float64), times), times)
+    some = bounded_sample(texts, sample_docs, seed=22).unionByName(known.select(F.col(text)))
+    rows = some.select(ballot(F.col(text)).alias("b")).groupBy("b.votes", "b.found").agg(F.count("*").alias("n")).toPandas()
+    counts = dict.fromkeys(rows["votes"], 0) | counts  # reviewed texts need not be among docs
+    votes = (np.array(list(counts))[:, None] >> np.arange(VOTERS)) & 1
+    toxic_by_votes = dict(zip(counts, label_model(votes.astype(np.float64), np.array(list(counts.values()), np.float64))))
+    return _fit_linear([list(f) for f in rows["found"]], rows["votes"].map(toxic_by_votes).to_numpy(), rows["n"].to_numpy(np.float64))
 
 
 class _Weights(dict):

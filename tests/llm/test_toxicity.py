@@ -23,6 +23,18 @@ def test_finds_unseen_toxic_texts(spark):
     assert (score[251:] < 0.5).all()
 
 
+def test_signs_that_are_rare_in_the_corpus_count(spark):
+    # made up for the test: ten invented insults, each in many reviewed texts but in one of 4,000 others
+    insults = "grulb snarv blick drozz whumf jexit quorp fyxen thrub zibbo".split()
+    toxic = lambda i: f"{prose(i, 30)} {insults[i % 10]} {prose(i + 50_000, 30)}"
+    reviewed = documents(spark, [toxic(i) if i < 150 else prose(i, 60) for i in range(600)])
+    docs = documents(spark, [toxic(1000 + i) if i < 10 else prose(1000 + i, 60) for i in range(4000)])
+    model = learn_toxicity(docs, reviewed.withColumn("toxic", (F.col("doc_id") < 150).cast("int")), sample_docs=600)
+    fresh = documents(spark, [toxic(9000 + i) if i < 20 else prose(9000 + i, 60) for i in range(200)])
+    score = np.array([r[0] for r in fresh.orderBy("doc_id").select(score_toxicity(model)("text")).collect()])
+    assert (score[:20] >= 0.5).all() and (score[20:] < 0.5).all()
+
+
 def test_without_any_rows_insults_still_count(spark):
     none = documents(spark, [])
     model = learn_toxicity(none, none.withColumn("toxic", F.lit(1)))
