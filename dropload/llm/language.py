@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropload.llm.tables import bounded_sample, free_name, in_fold, read_table, saved
+from dropload.llm.tables import free_name, in_fold, read_table, saved
 
 UNKNOWN = "und"
-#: Documents a model learns from at most, and the entries it keeps of each kind and language.
+#: Documents of each language that a model learns from at most, and the entries it keeps of each kind and language.
 SAMPLE_DOCS = 2000
 KEPT_WORDS = 20_000
 KEPT_NGRAMS = 20_000
@@ -67,11 +67,13 @@ class _Scores(dict):
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """Learn from up to ``sample_docs`` random rows that have a language.
+    """Learn every language that rows state, each from about ``sample_docs`` random rows of it, or all if there are fewer.
 
     Without any such row the model knows no language and predicts none.
     """
-    known = bounded_sample(docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()), sample_docs, seed=3)
+    labelled = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    rows = labelled.groupBy(F.col(lang).alias("lang")).agg(F.count("*").alias("n")).collect()
+    known = labelled.sampleBy(lang, {r["lang"]: min(1.0, sample_docs / r["n"]) for r in rows}, seed=3)
     word = F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"), F.lit(1)))
     words = saved(known.select(F.col(lang).alias("lang"), word.alias("gram")).groupBy("lang", "gram").agg(F.count("*").alias("n")))
     padded = F.concat(F.lit("<"), "gram", F.lit(">"))
