@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,10 +93,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", t
     Null and empty texts have no words and no spans; an item without id counts
     in spans only.  Other columns are ignored.
     """
-    hits = docs.select(F.col(key), F.col(text), _no_hits().alias("found"))
-    for patterns in _passes(benchmark_windows(benchmark, item_key, item_text, window), patterns_per_pass):
-        hits = hits.withColumn("found", _search(patterns)(F.col(text), F.col("found")))
-    return hits.select(key, "found.*")
+    windows = benchmark_windows(benchmark, item_key, item_text, window)
+    found = _with_hits(docs.select(F.col(key), F.col(text)), windows, text, "found", patterns_per_pass)
+    return found.select(key, "found.*")
 
 
 def _no_hits() -> Column:
@@ -103,13 +103,33 @@ def _no_hits() -> Column:
     return F.struct(F.lit(0).cast("long").alias("n_words"), empty.alias("spans"), F.array().cast("array<string>").alias("items"))
 
 
-def _passes(windows: DataFrame, size: int) -> Iterator[dict]:
-    """The windows in portions of about ``size``, so that no portion grows with the benchmark."""
+def _with_hits(docs: DataFrame, windows: DataFrame, text: str, name: str, size: int) -> DataFrame:
+    """``docs`` with the hits of all ``windows`` as column ``name``.
+
+    Windows are searched in portions of about ``size``.  The hits of a portion
+    are written before the next one is read, so the driver and the workers hold
+    one portion at a time, however large the benchmark.
+    """
     windows = saved(windows)
     portions = max(1, -(-windows.count() // size))
-    for n in range(portions):
-        rows = windows.filter(F.pmod(F.xxhash64("words"), F.lit(portions)) == n).collect()
-        yield {tuple(bytes(r["words"]).split(b" ")): r["items"] for r in rows}
+    if portions == 1:
+        return docs.withColumn(name, _search(_portion(windows, 1, 0))(F.col(text), _no_hits()))
+    row = free_name(docs, "row")
+    docs = saved(docs.withColumn(row, F.monotonically_increasing_id()))  # written, so that every pass sees the same numbers
+    parts = []
+    for n in range(1, portions):
+        found = _search(_portion(windows, portions, n))(F.col(text), _no_hits()).alias("found")
+        parts.append(saved(docs.select(row, found).filter(F.size("found.spans") > 0)))
+        del found  # holds its portion
+    spans, items = (F.flatten(F.collect_list(f"found.{x}")).alias(x) for x in ("spans", "items"))
+    earlier = reduce(DataFrame.union, parts).groupBy(row).agg(F.struct(F.lit(0).cast("long").alias("n_words"), spans, items).alias(name))
+    last = _search(_portion(windows, portions, 0))(F.col(text), F.coalesce(F.col(name), _no_hits()))
+    return docs.join(earlier, row, "left").withColumn(name, last).drop(row)
+
+
+def _portion(windows: DataFrame, portions: int, n: int) -> dict:
+    rows = windows.filter(F.pmod(F.xxhash64("words"), F.lit(portions)) == n).collect()
+    return {tuple(bytes(r["words"]).split(b" ")): r["items"] for r in rows}
 
 
 def _search(patterns: dict):
@@ -157,12 +177,11 @@ def is_contaminated(n_words: Column, n_hit: Column) -> Column:
     return (n_hit > 0) & (n_hit * 20 >= n_words)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
+                      patterns_per_pass: int = PATTERNS_PER_PASS) -> DataFrame:
     """``docs`` without the rows that benchmark passages contaminate, with all their columns."""
     name = free_name(docs, "found")
-    hits = docs
-    for n, patterns in enumerate(_passes(benchmark_windows(benchmark), PATTERNS_PER_PASS)):
-        hits = hits.withColumn(name, _search(patterns)(F.col(text), F.col(name) if n else _no_hits()))
+    hits = _with_hits(docs, benchmark_windows(benchmark), text, name, patterns_per_pass)
     return hits.filter(~is_contaminated(F.col(name)["n_words"], hit_words(F.col(name)["spans"]))).select(*docs.columns)
 
 
