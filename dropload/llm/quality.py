@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -80,22 +81,26 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     Where junk is absent, unlabelled rows are as dense as good ones times their
     share.  So the share is at most the ratio of the two densities in any
     region; regions of texts with few outlying measures come close to it.
+    Both arguments say how many texts have 0, 1, 2 ... outlying measures.
     """
-    ratios = [(unlabelled <= k).mean() / (trusted <= k).mean() for k in range(4) if (trusted <= k).mean() > 0.2]
+    good, mixed = (np.cumsum(n)[:4] / n.sum() for n in (trusted, unlabelled))
+    ratios = [m / g for g, m in zip(good, mixed) if g > 0.2]
     return float(np.clip(min(ratios, default=0.5), 0.02, 0.98))
 
 
-def fit_quality_model(trusted: np.ndarray, unlabelled: np.ndarray, steps: int = 1000, rate: float = 0.05,
-                      decay: float = 1e-4) -> QualityModel:
+def fit_quality_model(trusted: np.ndarray, unlabelled: np.ndarray, outlying: Callable[[QualityModel], np.ndarray],
+                      steps: int = 1000, rate: float = 0.05, decay: float = 1e-4) -> QualityModel:
     """Minimise the non-negative unbiased risk with the logistic loss over rows of measures.
 
-    Without trusted or unlabelled rows every text scores one half.
+    ``outlying`` counts, by the edges of a model, how many of all unlabelled
+    texts have 0, 1, 2 ... outlying measures.  Without trusted or unlabelled
+    rows every text scores one half.
     """
     if not len(trusted) or not len(unlabelled):
         return QualityModel(np.zeros((len(MEASURES), len(CUTS))), np.zeros(len(MEASURES) * len(CUTS)), 0.0, 0.5)
     model = QualityModel(np.quantile(trusted, CUTS, axis=0).T, np.zeros(0), 0.0, 0.5)
     good, mixed = model.spans(trusted), model.spans(unlabelled)
-    prior = estimate_prior(good.sum(axis=1), mixed.sum(axis=1))
+    prior = estimate_prior(np.bincount(good.sum(axis=1).astype(int), minlength=4), outlying(model))
     good, mixed = (np.hstack([x, np.ones((len(x), 1))]) for x in (good, mixed))
     w, m, v = np.zeros(good.shape[1]), 0.0, 0.0
     w[-1] = np.log(prior / (1 - prior))
@@ -125,16 +130,32 @@ def measured(texts: DataFrame) -> np.ndarray:
     return np.array(rows.tolist(), dtype=np.float64).reshape(-1, len(MEASURES))
 
 
+def count_outlying(texts: DataFrame, model: QualityModel) -> np.ndarray:
+    """How many of all ``texts`` have 0, 1, 2 ... measures beyond the model's edges."""
+
+    @F.pandas_udf("int")
+    def beyond(series: pd.Series) -> pd.Series:
+        measures = np.array([measure(t) for t in series], np.float64).reshape(-1, len(MEASURES))
+        return pd.Series(model.spans(measures).sum(axis=1).astype(np.int32))
+
+    counts = np.zeros(len(MEASURES) * len(CUTS) + 1)
+    for row in texts.select(beyond(F.col(texts.columns[0])).alias("k")).groupBy("k").agg(F.count("*").alias("n")).collect():
+        counts[row["k"]] = row["n"]
+    return counts
+
+
 def learn_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
                   sample_docs: int = SAMPLE_DOCS) -> QualityModel:
     """A model from the documents whose keys are in ``trusted`` against all ``docs``.
 
-    Null texts have no part in it.
+    The share of good text is estimated from all documents, the weights from
+    about ``sample_docs`` of each kind.  Null texts have no part in it.
     """
     some = docs.filter(F.col(text).isNotNull()).select(F.col(key), F.col(text))
     keys = saved(bounded_sample(trusted.select(F.col(trusted.columns[0]).alias(key)).distinct(), sample_docs, seed=11))
     good = some.join(F.broadcast(keys), key, "left_semi")  # at most about sample_docs keys
-    return fit_quality_model(measured(good.select(text)), measured(bounded_sample(some, sample_docs, seed=12).select(text)))
+    mixed = bounded_sample(some, sample_docs, seed=12)
+    return fit_quality_model(measured(good.select(text)), measured(mixed.select(text)), partial(count_outlying, some.select(text)))
 
 
 def score_quality(model: QualityModel):

@@ -23,6 +23,13 @@ def test_learns_from_good_texts_only(spark):
     assert keep_good(odd, model).columns == odd.columns
 
 
+def test_share_of_good_text_is_that_of_all_documents(spark):
+    # The damaged texts are made up for the test.
+    docs = documents(spark, [prose(i, 40 + i % 60) for i in range(400)] + [junk(i) for i in range(200)])
+    trusted = docs.filter("doc_id < 50").select("doc_id")
+    assert learn_quality(docs, trusted, sample_docs=50).prior == learn_quality(docs, trusted).prior
+
+
 def test_without_trusted_texts_every_score_is_one_half(spark):
     docs = documents(spark, ["a text", None])
     model = learn_quality(docs, docs.limit(0).select("doc_id"))
