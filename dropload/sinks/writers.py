@@ -68,11 +68,11 @@ def with_global_index(df: DataFrame, order: list, name: str = "idx", start: int
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     pid = F.shiftright(F.col("_mid"), 33)
     counts = ordered.groupBy(pid.alias("_pid")).count().orderBy("_pid").collect()
-    offsets, acc = {}, start
+    offsets, acc = {0: start}, start
     for row in counts:
         offsets[row["_pid"]] = acc
         acc += row["count"]
-    offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))]) if offsets else F.create_map()
+    offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     return ordered.withColumn(name, (offset_map[pid] + local).cast("bigint")).drop("_mid")
 
