@@ -159,6 +159,11 @@ class PieceCodec(dict):
             at = came[at]
         return ids[::-1]
 
+    def forget(self) -> None:
+        """Release the memory of all units and pairs seen so far."""
+        self.clear()
+        self.apart.clear()
+
     def encode(self, text: str) -> np.ndarray:
         units = self.units.findall(BLANK + text.replace(" ", BLANK)) if text else []
         return np.frombuffer(b"".join(map(self.__getitem__, units)), np.int32)
@@ -168,7 +173,7 @@ class PieceCodec(dict):
 
 
 def worker_codec(vocabulary: PieceVocabulary) -> PieceCodec:
-    """The codec of this Python worker, which later tasks find with all that it remembers."""
+    """The codec of this Python worker, which later tasks find again.  They should :meth:`~PieceCodec.forget` at their end."""
     shared = sys.modules.setdefault("_piece_codecs", ModuleType("_piece_codecs"))
     if vocabulary.digest not in vars(shared):
         setattr(shared, vocabulary.digest, PieceCodec(vocabulary))
@@ -196,6 +201,7 @@ def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, key: str = "doc_i
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.record_batch([rows.column(0), pa.ListArray.from_arrays(ends, flat), pa.array(exact)],
                                       ["key", "piece_ids", "exact"])
+        codec.forget()
 
     kind = docs.select(key).schema[0].dataType.simpleString()
     return docs.select(F.col(key), F.col(text)).mapInArrow(encode, f"key {kind}, piece_ids array<int>, exact boolean").withColumnRenamed("key", key)
