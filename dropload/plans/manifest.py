@@ -17,6 +17,7 @@ from dropload.functions.stamps import load_stamp
 from dropload.operators.lookup import MAX_INLINE_RULES, bounded_rows, maybe_broadcast
 from dropload.session import load_table
 from dropload.sources.drop import distinct_files
+from dropload.sources.listing import list_folder
 
 KEYS = ["rel_path", "load_date"]
 
@@ -305,9 +306,31 @@ def run_delivery_quarantine(spark: SparkSession, tables: str, quarantine: str) -
     return spark.read.parquet(quarantine).drop("content")
 
 
-def union_manifests(*manifests: DataFrame) -> DataFrame:
-    """Concatenate listings by column name, keeping duplicates (UNION ALL)."""
-    out = manifests[0]
-    for m in manifests[1:]:
-        out = out.unionByName(m, allowMissingColumns=True)
-    return out
+def matching_feeds(files: DataFrame, rules: DataFrame) -> DataFrame:
+    """``files`` once for every rule whose pattern matches its rel_path, with the rule's ``feed`` and ``position``.
+
+    A rule is looked up under the folder that its pattern names before the first
+    '*', and a file asks for all the folders above it, so a file only meets
+    rules of its own branch of the folder tree, however many rules there are.
+    """
+    pattern = F.when(F.col("pattern").startswith("/"), F.col("pattern")).otherwise(F.concat(F.lit("/"), F.col("pattern")))
+    branch = folder(F.substring_index(pattern, "*", 1))
+    keyed = rules.select("feed", F.col("position").cast("int").alias("position"), branch.alias("_branch"), glob_regex(F.col("pattern")).alias("_regex"))
+    steps = F.split("rel_path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(steps) - 1), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+    met = files.withColumn("_branch", F.explode(above)).join(maybe_broadcast(keyed), "_branch")
+    return met.filter(F.expr("rel_path rlike _regex")).drop("_branch", "_regex")
+
+
+def list_feeds(spark: SparkSession, root: str, rules: DataFrame) -> DataFrame:
+    """The files of a drop area that each feed would fetch, by load day.
+
+    ``root`` holds one folder for each load day, named like ``2026-10-05``; other
+    folders and files in it are ignored.  A file that matches two feeds is
+    listed under both.  Returns load_date, feed, rel_path (below the day's
+    folder), position and bytes.
+    """
+    day = F.regexp_extract("rel_path", r"^/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    files = list_folder(spark, root).select(
+        F.try_to_date(day, "yyyy-MM-dd").alias("load_date"), F.expr("substring(rel_path, 12)").alias("rel_path"), "bytes")
+    return matching_feeds(files.filter(F.col("load_date").isNotNull()), rules).select("load_date", "feed", "rel_path", "position", "bytes")

@@ -3,7 +3,7 @@
 A delivery table has the columns ``rel_path`` (path from the drop root, with a
 leading '/'), ``load_date``, ``modified``, ``length`` (size the listing
 reported) and ``content`` (the bytes).  It can come from a Parquet table of
-deliveries or from a dated folder tree read with the ``binaryFile`` source.
+deliveries or from a live folder (:func:`read_drop_folder`).
 
 The listing may hold the same (rel_path, load_date) more than once; such rows
 are copies.  Removing them must not shuffle payloads: at scale the payloads are
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dropload.functions.paths import glob_to_regex, literal_prefix
 from dropload.operators.lookup import MAX_BROADCAST_ROWS
+from dropload.sources.listing import list_folder, with_content
 
 KEYS = ["rel_path", "load_date"]
 _SRC = ["_src_file", "_src_row"]
@@ -67,25 +68,16 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_drop_folder(spark: SparkSession, root: str, load_date: str | None = None) -> DataFrame:
-    """Read a live drop folder with the ``binaryFile`` source as a delivery table.
+    """Read a live drop folder as a delivery table, leaving out no file.
 
     rel_path is the path below ``root`` with a leading '/'; load_date defaults
     to the file's modification day.  Each path occurs once, so no copies exist.
-    The ``binaryFile`` source skips zero-byte files and names starting with '_'.
     """
-    import re
-
-    base = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    rel = F.regexp_extract(F.col("path"), "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?://[^/]*)?)?" + re.escape(base) + "(/.*)$", 1)
-    day = F.lit(load_date).cast("date") if load_date else F.to_date("modificationTime")
-    return raw.select(
-        rel.alias("rel_path"),
-        day.alias("load_date"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
-        F.col("length"),
-        F.col("content"),
-    )
+    listed = list_folder(spark, root)
+    day = F.lit(load_date).cast("date") if load_date else F.to_date("modified")
+    files = listed.select(
+        "rel_path", day.alias("load_date"), F.col("modified").cast("timestamp_ntz").alias("modified"), F.col("bytes").alias("length"))
+    return with_content(files, root)
 
 
 def select_glob(drop: DataFrame, pattern: str) -> DataFrame:
