@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dropload.sinks.writers import write_snapshot
 from dropload.sources.archives import archive_failures, expand_zip, members_ok
-from dropload.sources.drop import deliveries
+from dropload.sources.drop import deliveries, delivery_days
 
 
 def zip_archives(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,7 +29,8 @@ def run_zip_member_expand(spark: SparkSession, tables: str, target: str, failure
     """Write members (with their bytes) by load day, and the unreadable archives to ``failures``."""
     expanded = expand_zip(zip_archives(spark, tables), max_member_bytes).persist()
     try:
-        write_snapshot(members_ok(expanded), target)
-        write_snapshot(archive_failures(expanded), failures)
+        days = delivery_days(spark, tables)
+        write_snapshot(members_ok(expanded), target, days)
+        write_snapshot(archive_failures(expanded), failures, days)
     finally:
         expanded.unpersist()

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from dropload.plans import history, workbooks, xmlfeeds
 from dropload.plans.dbase import route, routed_files
 from dropload.session import load_table
-from dropload.sinks.writers import write_routed, write_snapshot
+from dropload.sinks.writers import read_snapshot, write_snapshot
 from dropload.sources.dbf import dbf_records
-from dropload.sources.drop import load_days
+from dropload.sources.drop import delivery_days, load_days
 
 # Dataset name -> builder of its snapshot rows (each row carries load_date).
 SNAPSHOT_JOBS = {
@@ -74,8 +74,8 @@ def run_daily_load(spark: SparkSession, tables: str, target: str, days) -> tuple
 
             routes = load_table(spark, tables, "dbf_routes")
             routed = routed_files(spark, tables)
-            write_routed(build_routed_rows(routed, routes), f"{root}/auditoria")
-            write_snapshot(routing_report(routed), f"{root}/_failures/auditoria")
+            write_snapshot(build_routed_rows(routed, routes), f"{root}/auditoria", days, by=("dataset",))
+            write_snapshot(routing_report(routed), f"{root}/_failures/auditoria", days)
             counts.append(dbf_record_counts(spark, tables))
         except Exception as exc:
             errors.append(("auditoria", str(exc)[:500]))
@@ -93,15 +93,10 @@ def _write_dataset(spark: SparkSession, tables: str, name: str, path: str, failu
     elif name in history.DATASETS:
         history.run_history_snapshot(spark, tables, path, failures, name)
     else:
-        write_snapshot(SNAPSHOT_JOBS[name](spark, tables), path)
+        write_snapshot(SNAPSHOT_JOBS[name](spark, tables), path, delivery_days(spark, tables))
 
 
 def _counts(spark: SparkSession, path: str, days) -> DataFrame:
-    """Rows per day of a written snapshot; a snapshot that got no rows has no files to read."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        snap = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], "load_date date, rows bigint").filter(F.col("load_date").isin([F.lit(d).cast("date") for d in days]))
-    return snap.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))
+    """Rows written for each of ``days``."""
+    wanted = F.col("load_date").isin([F.lit(str(d)).cast("date") for d in days])
+    return read_snapshot(spark, path).filter(wanted).groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))

@@ -14,9 +14,9 @@ from dropload.functions.paths import file_name, name_prefix
 from dropload.operators.latest import latest_by
 from dropload.operators.lookup import maybe_broadcast
 from dropload.session import load_table
-from dropload.sinks.writers import write_routed, write_snapshot
+from dropload.sinks.writers import write_snapshot
 from dropload.sources.dbf import dbf_info, dbf_records, dbf_truncated
-from dropload.sources.drop import deliveries
+from dropload.sources.drop import deliveries, delivery_days
 
 # The 20 outlet fields in declared order.
 OUTLET_COLUMNS = [
@@ -82,8 +82,9 @@ def outlet_failures(files: DataFrame) -> DataFrame:
 
 def run_outlet_convert(spark: SparkSession, tables: str, target: str, failures: str) -> None:
     files = outlet_files(spark, tables)
-    write_snapshot(build_outlets(files), target)
-    write_snapshot(outlet_failures(files), failures)
+    days = delivery_days(spark, tables)
+    write_snapshot(build_outlets(files), target, days)
+    write_snapshot(outlet_failures(files), failures, days)
 
 
 def outlet_current(spark: SparkSession, tables: str) -> DataFrame:
@@ -136,10 +137,11 @@ def routing_report(routed: DataFrame) -> DataFrame:
 
 
 def run_audit_dbf_routed(spark: SparkSession, tables: str, root: str, failures: str) -> None:
-    """Write every dataset's rows under ``root/dataset=<name>/load_date=<day>`` in one job."""
+    """Write the rows of all datasets in one job, partitioned by dataset and load day."""
     routed = routed_files(spark, tables)
-    write_routed(build_routed_rows(routed, load_table(spark, tables, "dbf_routes")), root)
-    write_snapshot(routing_report(routed), failures)
+    days = delivery_days(spark, tables)
+    write_snapshot(build_routed_rows(routed, load_table(spark, tables, "dbf_routes")), root, days, by=("dataset",))
+    write_snapshot(routing_report(routed), failures, days)
 
 
 OUTLET_SCHEMA = "rel_path string, load_date date, record_no bigint, " + ", ".join(f"{c} string" for c in OUTLET_COLUMNS)

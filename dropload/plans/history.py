@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dropload.sinks.writers import write_json_chunks, write_snapshot
 from dropload.sources.archives import expand_zip, members_ok
-from dropload.sources.drop import deliveries
+from dropload.sources.drop import deliveries, delivery_days
 from dropload.sources.jsondocs import document_status, explode_records, parse_documents, record_keys, typed_field
 
 STOCK_PATTERN = "/historico/hist_estoque_*_*.zip"
@@ -66,8 +66,8 @@ def sales_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_report(docs: DataFrame) -> DataFrame:
-    """Documents that are not loadable ('malformed' or 'no_envelope')."""
-    return document_status(docs).filter(F.col("status").isin("malformed", "no_envelope")).select(*DOC_KEYS, "status")
+    """Documents without a record to load: 'malformed', 'no_envelope' or 'empty'."""
+    return document_status(docs).filter(F.col("status") != "ok").select(*DOC_KEYS, "status")
 
 
 def run_history_snapshot(spark: SparkSession, tables: str, target: str, failures: str, dataset: str) -> None:
@@ -77,8 +77,9 @@ def run_history_snapshot(spark: SparkSession, tables: str, target: str, failures
     fields = STOCK_FIELDS if dataset == "historico_estoque" else SALES_FIELDS
     docs = json_documents(spark, tables, DATASETS[dataset]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_snapshot(build_records(docs, fields), target)
-        write_snapshot(document_report(docs), failures)
+        days = delivery_days(spark, tables)
+        write_snapshot(build_records(docs, fields), target, days)
+        write_snapshot(document_report(docs), failures, days)
     finally:
         docs.unpersist()
 

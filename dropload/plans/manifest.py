@@ -16,7 +16,7 @@ from dropload.functions.paths import extension, file_name, folder, glob_regex, g
 from dropload.functions.stamps import load_stamp
 from dropload.operators.lookup import MAX_INLINE_RULES, bounded_rows, maybe_broadcast
 from dropload.session import load_table
-from dropload.sources.drop import distinct_files
+from dropload.sources.drop import delivery_days, distinct_files
 from dropload.sources.listing import list_folder
 
 KEYS = ["rel_path", "load_date"]
@@ -167,7 +167,7 @@ def run_raw_landing_archive(spark: SparkSession, tables: str, target: str) -> No
     """Keep each day's raw files as a payload table partitioned by load_date."""
     from dropload.sinks.writers import write_snapshot
 
-    write_snapshot(raw_payloads(spark, tables), target, rebalance=False)
+    write_snapshot(raw_payloads(spark, tables), target, delivery_days(spark, tables), rebalance=False)
 
 
 def feed_daily_completeness(spark: SparkSession, tables: str) -> DataFrame:
@@ -296,14 +296,14 @@ def delivery_integrity_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_delivery_quarantine(spark: SparkSession, tables: str, quarantine: str) -> DataFrame:
     """Move files whose status is not ok, with their bytes, to a quarantine table by load_date."""
-    from dropload.sinks.writers import write_snapshot
+    from dropload.sinks.writers import read_snapshot, write_snapshot
     from dropload.sources.drop import deliveries
     from dropload.sources.integrity import integrity
 
     files = deliveries(spark, f"{tables.rstrip('/')}/drop_files.parquet")
     bad = integrity(files, keep_bad=True).filter(F.col("status") != "ok")
-    write_snapshot(bad.select(*KEYS, "status", "length", "content"), quarantine, rebalance=False)
-    return spark.read.parquet(quarantine).drop("content")
+    write_snapshot(bad.select(*KEYS, "status", "length", "content"), quarantine, delivery_days(spark, tables), rebalance=False)
+    return read_snapshot(spark, quarantine).drop("content")
 
 
 def matching_feeds(files: DataFrame, rules: DataFrame) -> DataFrame:

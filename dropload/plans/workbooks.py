@@ -15,7 +15,7 @@ from dropload.functions.values import int64_text
 from dropload.operators.lookup import maybe_broadcast
 from dropload.session import load_table
 from dropload.sinks.writers import write_csv, write_snapshot
-from dropload.sources.drop import deliveries
+from dropload.sources.drop import deliveries, delivery_days
 from dropload.sources.workbooks import workbook_catalog, workbook_grid
 
 # The 22 product workbook columns in declared order.
@@ -65,7 +65,7 @@ def market_xlsx_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_market_snapshot(spark: SparkSession, tables: str, target: str) -> None:
     """All market workbooks of a day go into that day's partition, written once."""
-    write_snapshot(market_xlsx_snapshot(spark, tables), target)
+    write_snapshot(market_xlsx_snapshot(spark, tables), target, delivery_days(spark, tables))
 
 
 def market_share_by_brand(spark: SparkSession, tables: str) -> DataFrame:

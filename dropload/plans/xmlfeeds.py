@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dropload.functions.values import decimal_text, int32_text, int64_text, text_kind
 from dropload.sinks.writers import write_snapshot
-from dropload.sources.drop import deliveries
+from dropload.sources.drop import deliveries, delivery_days
 from dropload.sources.xmldocs import archive_xml_audit, archive_xml_rows, document_failures, rows_ok, xml_audit, xml_rows
 
 COST_PATTERN = "/comissao/tabela_zfat_*.zip"
@@ -153,8 +153,9 @@ def run_xml_snapshot(spark: SparkSession, tables: str, target: str, failures: st
     build, pattern, tag = XML_JOBS[which]
     decoded = xml_feed_rows(spark, tables, pattern, tag).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_snapshot(build(rows_ok(decoded)), target)
-        write_snapshot(document_failures(decoded), failures)
+        days = delivery_days(spark, tables)
+        write_snapshot(build(rows_ok(decoded)), target, days)
+        write_snapshot(document_failures(decoded), failures, days)
     finally:
         decoded.unpersist()
 

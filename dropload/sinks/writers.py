@@ -1,13 +1,22 @@
 """Writers for converted tables.
 
-Snapshots are partitioned by ``load_date`` and written with dynamic partition
-overwrite, so a rerun of a day replaces that day only and keeps the others.
+Snapshots are partitioned by ``load_date``.  Each run writes a new version of its
+days, so a rerun of a day replaces that day only and keeps the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from dropload.session import child_names
+
+#: Partition column that numbers the runs of a snapshot table.
+RUN = "snapshot_run"
 
 
 def write_parquet(df: DataFrame, path: str, replace: bool = False) -> None:
@@ -15,43 +24,50 @@ def write_parquet(df: DataFrame, path: str, replace: bool = False) -> None:
     df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
 
 
-def write_snapshot(df: DataFrame, path: str, replace_days: bool = True, rebalance: bool = True) -> None:
-    """Write ``df`` partitioned by load_date.
+def write_snapshot(df: DataFrame, path: str, days=(), by: tuple[str, ...] = (), rebalance: bool = True) -> None:
+    """Write ``df`` as the valid version of its load days; all other days keep theirs.
 
-    With ``replace_days`` the days present in ``df`` are replaced and other days
-    kept (dynamic partition overwrite); otherwise rows are appended.  The write
-    is rebalanced by load_date: a day lands in a few large files, written by as
-    many tasks as its size asks for.  Tables of whole payloads are better written
+    ``days`` are the load days that the run answers for.  One without rows in
+    ``df`` is empty from then on, whatever earlier runs wrote for it.  Days with
+    rows count as well.  Rows land in a new folder, by the columns ``by`` (the same
+    in all runs) and then load_date; a small table that names the run of each day is written last, so
+    readers see a run's days all at once, or not at all if it fails.  Older runs
+    stay on storage.  Read the result with :func:`read_snapshot`.
+
+    The write is rebalanced: a day lands in a few large files, written by as many
+    tasks as its size asks for.  Tables of whole payloads are better written
     where they were read, with ``rebalance`` off.
     """
-    spark = df.sparkSession
-    writer = (df.hint("rebalance", "load_date") if rebalance else df).write.partitionBy("load_date")
-    if replace_days:
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            writer.mode("overwrite").parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    else:
-        writer.mode("append").parquet(path)
-
-
-def read_snapshot(spark, path: str, load_date=None) -> DataFrame:
-    """Read a snapshot table, pruned to one day when ``load_date`` is given."""
-    df = spark.read.parquet(path)
-    return df.filter(F.col("load_date") == F.lit(load_date).cast("date")) if load_date else df
-
-
-def write_routed(df: DataFrame, root: str, dataset_col: str = "dataset") -> None:
-    """Write each dataset of ``df`` under ``root/<dataset>/load_date=...`` in one job."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.hint("rebalance", dataset_col, "load_date").write.partitionBy(dataset_col, "load_date").mode("overwrite").parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    spark, root, keys = df.sparkSession, path.rstrip("/"), [*by, "load_date"]
+    runs = [int(name.removeprefix(f"{RUN}=")) for name in child_names(spark, f"{root}/rows") if name.startswith(f"{RUN}=")]
+    run = f"{RUN}={max(runs, default=0) + 1}"
+    (df.hint("rebalance", *keys) if rebalance else df).write.partitionBy(*keys).parquet(f"{root}/rows/{run}")
+    filled = spark.read.schema(df.schema).parquet(f"{root}/rows/{run}").select("load_date").distinct().collect()
+    valid = {r[0] for r in filled} | {date.fromisoformat(str(d)) for d in days}
+    schema = df.schema.json()
+    marks = spark.createDataFrame([(d, schema) for d in valid] or [(None, schema)], "load_date date, schema string")
+    marks.coalesce(1).write.parquet(f"{root}/days/{run}")
+
+
+def read_snapshot(spark: SparkSession, path: str, load_date=None) -> DataFrame:
+    """The valid rows of a snapshot table, of one day when ``load_date`` is given.
+
+    Columns that only some runs have are null elsewhere.
+    """
+    root = path.rstrip("/")
+    marks = spark.read.parquet(f"{root}/days")
+    columns: dict[str, StructField] = {}
+    for row in marks.groupBy("schema").agg(F.max(RUN).alias("last")).orderBy(F.desc("last")).collect():
+        for field in StructType.fromJson(json.loads(row["schema"])):
+            known = columns.setdefault(field.name, field)
+            if known.dataType != field.dataType:
+                raise ValueError(f"column {field.name} of {path} is {known.dataType.simpleString()} on some days and "
+                                 f"{field.dataType.simpleString()} on others")
+    rows = spark.read.schema(StructType([*columns.values(), StructField(RUN, IntegerType())])).parquet(f"{root}/rows")
+    if load_date:
+        rows = rows.filter(F.col("load_date") == F.lit(load_date).cast("date"))
+    valid = marks.groupBy("load_date").agg(F.max(RUN).alias(RUN))  # a row for each load day
+    return rows.join(F.broadcast(valid), ["load_date", RUN], "left_semi").select(*columns)
 
 
 def with_global_index(df: DataFrame, order: list, name: str = "idx", start: int = 0) -> DataFrame:

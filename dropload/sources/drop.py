@@ -15,12 +15,14 @@ small, falling back to a shuffle only beyond that bound.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropload.functions.paths import glob_to_regex, literal_prefix
 from dropload.operators.lookup import MAX_BROADCAST_ROWS
+from dropload.session import load_table
 from dropload.sources.listing import list_folder, with_content
 
 KEYS = ["rel_path", "load_date"]
@@ -53,6 +55,14 @@ def scoped(spark: SparkSession, drop: DataFrame) -> DataFrame:
     return drop.filter(F.col("load_date").isin([F.lit(d).cast("date") for d in days.split(",")]))
 
 
+def delivery_days(spark: SparkSession, tables: str) -> list[date]:
+    """The load days that a job over ``tables`` answers for: those set with :func:`load_days`, or all in the delivery table."""
+    days = spark.conf.get(_DAYS_CONF, None)
+    if days:
+        return [date.fromisoformat(d) for d in days.split(",")]
+    return [r[0] for r in load_table(spark, tables, "drop_files").select("load_date").distinct().collect()]
+
+
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet delivery table, tagging each row with its physical position.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from dropload.plans.archived import archived_feed_load, run_archived_feed_load
 from dropload.plans.rejects import load_reject_report
 from dropload.plans.workbooks import build_indexed_sheets, workbook_header_export
+from dropload.sinks.writers import read_snapshot
 from tests.builders import write_drop, zip_bytes
 
 COST = "/comissao/tabela_zfat_1.zip"
@@ -56,10 +57,10 @@ def test_new_columns_arrive_with_their_types(spark, tmp_tables):
         (1, 1, "t"): ("string", None, None, ""),
     }
     run_archived_feed_load(spark, tmp_tables, f"{tmp_tables}/out")
-    costs = spark.read.parquet(f"{tmp_tables}/out/custo").orderBy("load_date", "record_no")
+    costs = read_snapshot(spark, f"{tmp_tables}/out/custo").orderBy("load_date", "record_no")
     assert [tuple(r) for r in costs.select("code", "price", "fresh").collect()] == [
         ("007", "1", None), ("8", "2.5", None), ("A1", None, "true")]
-    failures = spark.read.parquet(f"{tmp_tables}/out/_failures")
+    failures = read_snapshot(spark, f"{tmp_tables}/out/_failures")
     assert [r.rel_path for r in failures.collect()] == ["/comissao/tabela_zfat_2.zip"]
 
 

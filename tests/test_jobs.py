@@ -4,10 +4,11 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from dropload.plans import history, ledger, territory, textfeeds
-from dropload.sinks.writers import write_csv, write_snapshot
+from dropload.plans import history, ledger, territory, textfeeds, xmlfeeds
+from dropload.sinks.writers import read_snapshot, write_csv, write_snapshot
 from tests.builders import write_drop, zip_bytes
 
 
@@ -18,8 +19,46 @@ def test_snapshot_rerun_replaces_one_day(spark, tmp_path):
 
     write_snapshot(day("2026-10-01", 1).unionByName(day("2026-10-02", 2)), target)
     write_snapshot(day("2026-10-02", 3), target)
-    got = sorted((str(r.load_date), r.v) for r in spark.read.parquet(target).collect())
-    assert got == [("2026-10-01", 1), ("2026-10-02", 3)]
+
+    def rows():
+        return sorted((str(r.load_date), r.v) for r in read_snapshot(spark, target).collect())
+
+    assert rows() == [("2026-10-01", 1), ("2026-10-02", 3)]
+    write_snapshot(day("2026-10-01", 1).limit(0), target, ["2026-10-01"])  # the day's files are gone
+    assert rows() == [("2026-10-02", 3)]
+    write_snapshot(day("2026-10-03", 5).withColumn("w", F.lit("x")), target, ["2026-10-02", "2026-10-03"])
+    assert rows() == [("2026-10-03", 5)]
+    assert read_snapshot(spark, target, "2026-10-02").count() == 0
+    routed = str(tmp_path / "routed")
+    for v in (1, 2):
+        write_snapshot(day("2026-10-01", v).withColumn("dataset", F.lit(f"d{v}")), routed, by=("dataset",))
+    assert [(r.v, r.dataset) for r in read_snapshot(spark, routed).collect()] == [(2, "d2")]
+
+
+def test_a_run_that_fails_changes_nothing(spark, tmp_path):
+    target = str(tmp_path / "snap")
+    good = spark.range(3).withColumn("load_date", F.lit("2026-10-01").cast("date"))
+    write_snapshot(good, target)
+    with pytest.raises(Exception):
+        write_snapshot(good.withColumn("id", F.when(F.col("id") == 2, F.raise_error(F.lit("stop"))).otherwise(9).cast("long")), target)
+    assert sorted(r.id for r in read_snapshot(spark, target).collect()) == [0, 1, 2]
+    write_snapshot(good.filter("id = 1"), target)
+    assert [r.id for r in read_snapshot(spark, target).collect()] == [1]
+
+
+def test_rerun_without_files_empties_the_day(spark, tmp_tables):
+    """The second delivery table lacks the day's archive."""
+    folders = [f"{tmp_tables}/first", f"{tmp_tables}/second"]
+    for folder in folders:
+        os.mkdir(folder)
+    xml = "<NewDataSet><zfat><prod_cod>1</prod_cod></zfat></NewDataSet>".encode()
+    bad = ("/comissao/tabela_zfat_2.zip", "2026-10-01", b"no archive")
+    write_drop(folders[0], [("/comissao/tabela_zfat_1.zip", "2026-10-01", zip_bytes({"a.xml": xml})), bad])
+    write_drop(folders[1], [("/geral/leiame.txt", "2026-10-01", b"x")])
+    target, failures = f"{tmp_tables}/cost", f"{tmp_tables}/failures"
+    for tables, rows in zip(folders, (1, 0)):
+        xmlfeeds.run_xml_snapshot(spark, tables, target, failures, "custo")
+        assert [read_snapshot(spark, path).count() for path in (target, failures)] == [rows, rows]
 
 
 def test_outbound_export_file(spark, sf001, tmp_path):

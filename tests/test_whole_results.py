@@ -48,4 +48,4 @@ def test_one_day_is_written_by_several_tasks(spark, tmp_path):
         write_snapshot(rows, str(tmp_path / "t"))
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    assert len(glob.glob(str(tmp_path / "t" / "load_date=2026-10-01" / "*.parquet"))) > 1
+    assert len(glob.glob(str(tmp_path / "t" / "rows" / "*" / "load_date=2026-10-01" / "*.parquet"))) > 1
