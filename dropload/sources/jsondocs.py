@@ -1,101 +1,165 @@
 """JSON documents wrapped in an envelope such as ``{"T_DADOS": [ ... ]}``.
 
-Documents are parsed once into VARIANT values in the JVM, the envelope array
-is exploded with its positions, and fields are typed with ``try_variant_get``.
-Key names are case-sensitive.
-
-A VARIANT value is limited to 16 MiB, so documents above ``INLINE_BYTES`` are
-first split on the executors: Python parses such a document, classifies its
-envelope and re-emits the records as JSON arrays of ``PART_RECORDS`` each,
-with their offset; the JVM then parses the parts as above.  Small documents
-(the usual case) skip the Python step entirely.
+A scanner on the executors walks through each document once.  It checks the
+JSON, finds the envelope's array and cuts it, between records, into parts of
+about a megabyte.  It keeps none of the values, so beyond the document's text it
+needs memory for one record only.  The JVM then parses each part into VARIANT
+values, whose fields are typed with ``try_variant_get``.  Documents of all sizes
+take this one way.  Key names are case-sensitive; of a repeated key the last
+value counts.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable, Iterator
+from json.decoder import scanstring
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENVELOPE = "T_DADOS"
-INLINE_BYTES = 8 * 1024 * 1024
-PART_RECORDS = 10_000
-PART_SCHEMA = (
-    "rel_path string, load_date date, member string, part_offset bigint, content binary, "
-    "split_status string, split_records bigint"
-)
+#: Characters of records that one part holds at least, unless the array ends, and bytes that a task hands on at once.
+PART_CHARS = 1_000_000
+BYTES_AT_ONCE = 32 * 1024 * 1024
+#: Signs of the longest number that Spark's own parser accepts.
+LONGEST_NUMBER = 1000
+PART_SCHEMA = "rel_path string, load_date date, member string, part_offset bigint, content binary, status string, records bigint"
+SPACE = re.compile(r"[ \t\n\r]*")
 
 
-def _split_stream(batches, key: str, inline_bytes: int, part_records: int):
-    schema = pa.schema([
-        ("rel_path", pa.string()), ("load_date", pa.date32()), ("member", pa.string()), ("part_offset", pa.int64()),
-        ("content", pa.binary()), ("split_status", pa.string()), ("split_records", pa.int64()),
-    ])
-    for batch in batches:
-        d = batch.to_pydict()
-        out = {n: [] for n in schema.names}
-
-        def add(path, day, member, offset, content, status, records):
-            for k, v in zip(schema.names, (path, day, member, offset, content, status, records)):
-                out[k].append(v)
-
-        for path, day, member, data in zip(d["rel_path"], d["load_date"], d["member"], d["content"]):
-            data = data or b""
-            if len(data) <= inline_bytes:
-                add(path, day, member, 0, data, None, None)
-                continue
-            try:
-                doc = json.loads(data)
-            except ValueError:
-                add(path, day, member, 0, None, "malformed", 0)
-                continue
-            arr = doc.get(key) if isinstance(doc, dict) else None
-            if not isinstance(arr, list):
-                add(path, day, member, 0, None, "no_envelope", 0)
-            elif not arr:
-                add(path, day, member, 0, None, "empty", 0)
-            else:
-                for i in range(0, len(arr), part_records):
-                    part = json.dumps({key: arr[i:i + part_records]}, ensure_ascii=False).encode("utf-8")
-                    add(path, day, member, i, part, "ok", len(arr))
-            del doc
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-
-def split_large(docs: DataFrame, key: str = ENVELOPE, inline_bytes: int = INLINE_BYTES,
-                part_records: int = PART_RECORDS) -> DataFrame:
-    """Pass small documents through; split large ones into parts of ``part_records`` records."""
-    src = docs.select("rel_path", "load_date", "member", "content")
-    return src.mapInArrow(lambda it: _split_stream(it, key, inline_bytes, part_records), PART_SCHEMA)
+def _value_scanner(repeated: list[bool]) -> Callable[[str, int], tuple[object, int]]:
+    """A function that checks the JSON value at a place and returns where it ends; objects with repeated keys are noted."""
+
+    def members(pairs: list[tuple[str, object]]) -> None:
+        if len({name for name, _ in pairs}) < len(pairs):
+            repeated.append(True)
+
+    def no_json(word: str) -> None:
+        raise ValueError(f"{word} is not JSON")
+
+    def number(digits: str) -> None:
+        if len(digits) > LONGEST_NUMBER:
+            raise ValueError("a number is too long")
 
+    return json.JSONDecoder(object_pairs_hook=members, parse_int=number, parse_float=number, parse_constant=no_json).scan_once
 
-def _records(key: str) -> Column:
-    return F.try_variant_get(F.col("_doc"), f"$.{key}", "array<variant>")
 
+def _items(text: str, at: int, end: str, item: Callable[[int], int]) -> int:
+    """Walk the comma-separated items of the array or object that opens at ``at``; returns the place after it."""
+    at = SPACE.match(text, at + 1).end()
+    if text[at:at + 1] == end:
+        return at + 1
+    while True:
+        at = SPACE.match(text, item(at)).end()
+        if text[at:at + 1] == end:
+            return at + 1
+        if text[at:at + 1] != ",":
+            raise ValueError("a comma is missing")
+        at = SPACE.match(text, at + 1).end()
 
-def parse_documents(docs: DataFrame, key: str = ENVELOPE, inline_bytes: int = INLINE_BYTES,
-                    part_records: int = PART_RECORDS) -> DataFrame:
-    """Add ``status`` and ``records`` to each document row (needs ``content``).
 
-    status: 'malformed' (not JSON), 'no_envelope' (top level is not an object
-    whose ``key`` holds an array), 'empty' (the array has no elements) or 'ok'.
-    records is the array's length when ok, else 0.  A document split into
-    parts gives one row per part (``part_offset`` > 0 after the first);
-    ``_records`` keeps the parsed array for :func:`explode_records`.
+def cut_envelope(text: str, key: str = ENVELOPE, part_chars: int = PART_CHARS) -> tuple[str, int, list[tuple[int, str]]]:
+    """A document's status, its number of records, and the records as JSON arrays with the position of their first one.
+
+    status is 'malformed' (not JSON, nested too
+    deeply, or with a number too long to be read), 'no_envelope' (the top level is not an
+    object whose ``key`` holds an array), 'empty' (the array has no elements) or 'ok'.
     """
-    parts = split_large(docs, key, inline_bytes, part_records)
-    parsed = parts.withColumn("_doc", F.try_parse_json(F.col("content").cast("string")))
-    parsed = parsed.withColumn("_records", _records(key))
-    n = F.size("_records")
-    status = F.coalesce(
-        F.col("split_status"),
-        F.when(F.col("_doc").isNull(), "malformed").when(F.col("_records").isNull(), "no_envelope")
-        .when(n == 0, "empty").otherwise("ok"),
-    )
-    records = F.when(status == "ok", F.coalesce(F.col("split_records"), n.cast("bigint"))).otherwise(F.lit(0))
-    return parsed.withColumn("status", status).withColumn("records", records.cast("bigint"))
+    repeated: list[bool] = []
+    scan = _value_scanner(repeated)
+    cuts: list[tuple[int, int, int, bool]] | None = None
+    records = 0
+
+    def record(at: int) -> int:
+        nonlocal records
+        stop = scan(text, at)[1]
+        if cuts and cuts[-1][1] - cuts[-1][0] < part_chars:
+            start, _, first, again = cuts.pop()
+        else:
+            start, first, again = at, records, False
+        cuts.append((start, stop, first, again or bool(repeated)))
+        repeated.clear()
+        records += 1
+        return stop
+
+    def member(at: int) -> int:
+        nonlocal cuts, records
+        if text[at:at + 1] != '"':
+            raise ValueError("a name is missing")
+        name, at = scanstring(text, at + 1, True)
+        at = SPACE.match(text, at).end()
+        if text[at:at + 1] != ":":
+            raise ValueError("a colon is missing")
+        at = SPACE.match(text, at + 1).end()
+        if name != key:
+            return scan(text, at)[1]
+        cuts, records = None, 0
+        if text[at:at + 1] != "[":
+            return scan(text, at)[1]
+        cuts = []
+        repeated.clear()
+        return _items(text, at, "]", record)
+
+    try:
+        at = SPACE.match(text).end()
+        at = _items(text, at, "}", member) if text[at:at + 1] == "{" else scan(text, at)[1]
+        if SPACE.match(text, at).end() != len(text):
+            raise ValueError("more text follows")
+    except (StopIteration, ValueError, RecursionError):
+        return "malformed", 0, []
+    if not cuts:
+        return "no_envelope" if cuts is None else "empty", 0, []
+    parts = []
+    for start, stop, first, again in cuts:
+        part = f"[{text[start:stop]}]"
+        parts.append((first, json.dumps(json.loads(part), ensure_ascii=False) if again else part))
+    return "ok", records, parts
+
+
+def decode_json(data: bytes) -> str:
+    """A JSON document's text; an empty one, which is not JSON, if it is in no Unicode encoding."""
+    try:
+        return data.decode(json.detect_encoding(data))
+    except ValueError:
+        return ""
+
+
+def _cut_documents(batches: Iterator[pa.RecordBatch], key: str, part_chars: int) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([
+        ("rel_path", pa.string()), ("load_date", pa.date32()), ("member", pa.string()), ("part_offset", pa.int64()),
+        ("content", pa.binary()), ("status", pa.string()), ("records", pa.int64()),
+    ])
+    rows, held = [], 0
+    for batch in batches:
+        for path, day, member, data in zip(*(batch.column(c) for c in ("rel_path", "load_date", "member", "content"))):
+            status, records, parts = cut_envelope(decode_json(data.as_py() or b""), key, part_chars)
+            for first, part in parts or [(0, None)]:
+                content = None if part is None else part.encode(errors="replace")
+                rows.append((path.as_py(), day.as_py(), member.as_py(), first, content, status, records))
+                held += len(content or b"") + 100
+                if held >= BYTES_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                    rows, held = [], 0
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+
+def parse_documents(docs: DataFrame, key: str = ENVELOPE, part_chars: int = PART_CHARS) -> DataFrame:
+    """Status, number of records and parsed records of each document (rel_path, load_date, member and content).
+
+    See :func:`cut_envelope` for the status; records is 0 unless it is 'ok'.  A
+    long document gives one row for each part (``part_offset`` is the position of
+    its first record); ``_records`` keeps the parsed array for
+    :func:`explode_records`.  Spark cannot hold a record of more than 16 MiB: such a one is an error.
+    """
+    src = docs.select("rel_path", "load_date", "member", "content")
+    parts = src.mapInArrow(lambda batches: _cut_documents(batches, key, part_chars), PART_SCHEMA)
+    parsed = F.try_variant_get(F.try_parse_json(F.col("content").cast("string")), "$", "array<variant>")
+    too_large = F.raise_error(F.concat(F.lit("a record is too large or too deep: "), "rel_path", F.lit(" "), "member"))
+    return parts.withColumn("_records", F.when(F.col("content").isNotNull(), F.coalesce(parsed, too_large.cast("array<variant>"))))
 
 
 def document_status(parsed: DataFrame) -> DataFrame:

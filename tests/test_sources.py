@@ -230,25 +230,35 @@ def test_zip_reader_handles_many_members(spark):
     assert out.filter("status = 'ok'").count() == 300 and out.agg(F.sum("size")).first()[0] == sum(range(300))
 
 
-def test_large_json_documents_are_split(spark):
+def test_json_rows_do_not_depend_on_part_size(spark):
     import datetime
     import json
 
     from dropload.sources.jsondocs import document_status
 
-    recs = [{"QTDE": i, "PROD_COD": f"{i:010d}"} for i in range(2500)]
-    big = json.dumps({"T_DADOS": recs, "x": 1}).encode()
-    docs = spark.createDataFrame(
-        [("/h.zip", datetime.date(2026, 10, 1), "big.json", big), ("/h.zip", datetime.date(2026, 10, 1), "bad.json", b"{" * 5000),
-         ("/h.zip", datetime.date(2026, 10, 1), "none.json", json.dumps({"D": [1] * 3000}).encode())],
-        "rel_path string, load_date date, member string, content binary",
-    )
-    parsed = parse_documents(docs, inline_bytes=1000, part_records=300)
-    status = {r.member: (r.status, r.records) for r in document_status(parsed).collect()}
-    assert status == {"big.json": ("ok", 2500), "bad.json": ("malformed", 0), "none.json": ("no_envelope", 0)}
-    got = explode_records(parsed, ["member"]).select("pos", typed_field("QTDE", "bigint"), typed_field("PROD_COD", "string"))
-    rows = sorted(tuple(r) for r in got.collect())
-    assert rows == [(i, i, f"{i:010d}") for i in range(2500)]
+    day = datetime.date(2026, 10, 1)
+    recs = [{"QTDE": i, "PROD_COD": f"{i:010d}", "LOTE": "ç,]}"} for i in range(2500)]
+    members = {
+        "big": json.dumps({"T_DADOS": recs, "x": 1}).encode(), "bad": b"{" * 5000, "none": json.dumps({"D": [1] * 3000}).encode(),
+        "twice": b'{"T_DADOS": [{"QTDE": 1, "QTDE": 2}, {"QTDE": 3}]}', "again": b'{"T_DADOS": [{"QTDE": 5}], "T_DADOS": [ {"QTDE": 6.50} ]}',
+        "marked": b"\xef\xbb\xbf" + b'{"T_DADOS": [{"QTDE": 7}]}', "nan": b'{"T_DADOS": [{"QTDE": NaN}]}', "latin": '{"T_DADOS": ["ç"]}'.encode("latin-1"),
+        "comma": b'{"T_DADOS": [{"QTDE": 1},]}', "after": b'{"T_DADOS": [{"QTDE": 1}]} x',
+        "long": b'{"T_DADOS": [{"QTDE": ' + b"1" * 5000 + b"}]}",
+    }
+    docs = spark.createDataFrame([("/h.zip", day, m, c) for m, c in members.items()], "rel_path string, load_date date, member string, content binary")
+    results = []
+    for part_chars in (1, 3000, 10**9):
+        parsed = parse_documents(docs, part_chars=part_chars)
+        status = {r.member: (r.status, r.records) for r in document_status(parsed).collect()}
+        fields = [typed_field("QTDE", "string"), typed_field("PROD_COD", "string"), typed_field("LOTE", "string")]
+        rows = explode_records(parsed, ["member"]).select("member", "pos", *fields)
+        results.append((status, sorted(tuple(r) for r in rows.collect())))
+    assert results[0] == results[1] == results[2]
+    status, rows = results[0]
+    bad = dict.fromkeys(["bad", "nan", "latin", "comma", "after", "long"], ("malformed", 0))
+    assert status == bad | {"big": ("ok", 2500), "none": ("no_envelope", 0), "twice": ("ok", 2), "again": ("ok", 1), "marked": ("ok", 1)}
+    assert rows == sorted([("big", i, str(i), f"{i:010d}", "ç,]}") for i in range(2500)] + [
+        ("twice", 0, "2", None, None), ("twice", 1, "3", None, None), ("again", 0, "6.5", None, None), ("marked", 0, "7", None, None)])
 
 
 def test_large_xml_documents_stream(spark, monkeypatch):
