@@ -40,8 +40,9 @@ def stringify(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
             continue
         t = f.dataType
         if isinstance(t, (DoubleType, FloatType)):
-            text = F.when(c == F.floor(c), F.format_string("%.0f", c)).otherwise(
-                F.regexp_replace(F.format_string("%.15f", c), "0+$", ""))
+            # a double has 17 digits at most; small ones have more zeros before them
+            places = F.when(F.abs(c) >= 1e-3, F.format_string("%.20f", c)).otherwise(F.format_string("%.340f", c))
+            text = F.when(c == F.floor(c), F.format_string("%.0f", c)).otherwise(F.regexp_replace(places, "0+$", ""))
         elif isinstance(t, DecimalType):
             text = F.regexp_replace(F.regexp_replace(c.cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
         elif isinstance(t, BooleanType):

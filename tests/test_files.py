@@ -6,6 +6,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from dropload.operators.shape import bind_schema, stringify
 from dropload.plans.manifest import list_feeds
+from dropload.plans.territory import read_territory_lines
 from dropload.sources.drop import read_drop_folder
 from dropload.sources.files import read_csv, read_json, read_xml
 from dropload.sources.listing import list_folder
@@ -86,3 +87,12 @@ def test_bind_schema_and_stringify(spark):
     typed = spark.createDataFrame([(1.0, 7891234567890.0, 0.25, True, None)], "a double, b double, c double, d boolean, e double")
     typed = typed.withColumn("day", F.lit("2026-10-05").cast("date"))
     assert tuple(stringify(typed).first()) == ("1", "7891234567890", "0.25", "true", None, "2026-10-05")
+    small = spark.createDataFrame([(1e-20, -0.1, 1234.567891234567, 5e-324)], "a double, b double, c double, d double")
+    assert [float(x) for x in stringify(small).first()] == list(small.first())
+    assert stringify(small).first()["a"] == "0.00000000000000000001" and stringify(small).first()["b"] == "-0.1"
+
+
+def test_latin_1_territory_lines(spark, tmp_path):
+    (tmp_path / "CEPBRICK_1.txt").write_bytes("SP1      São José\nSP2".encode("latin-1"))
+    rows = read_territory_lines(spark, str(tmp_path), encoding="ISO-8859-1").orderBy("line_no").collect()
+    assert [(r.line_no, r.value) for r in rows] == [(1, "SP1      São José"), (2, "SP2")]
