@@ -90,6 +90,8 @@ def _write_dataset(spark: SparkSession, tables: str, name: str, path: str, failu
     """Write one dataset's snapshot and its failure report."""
     if name in xmlfeeds.XML_JOBS:
         xmlfeeds.run_xml_snapshot(spark, tables, path, failures, name)
+    elif name == "auditoria_mercado":
+        workbooks.run_market_snapshot(spark, tables, path, failures)
     elif name in history.DATASETS:
         history.run_history_snapshot(spark, tables, path, failures, name)
     else:

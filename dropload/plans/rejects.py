@@ -9,6 +9,8 @@ from dropload.plans.history import json_envelope_audit
 from dropload.plans.manifest import KEYS, classify, dbf_prefix_route, delivery_integrity_check
 from dropload.plans.xmlfeeds import xml_document_audit
 from dropload.session import load_table
+from dropload.sinks.writers import write_snapshot
+from dropload.sources.drop import delivery_days
 
 
 def load_reject_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,3 +37,8 @@ def load_reject_report(spark: SparkSession, tables: str) -> DataFrame:
         "repaired_on", F.min(F.when(F.col("reason").isNull(), F.col("load_date"))).over(later))
     rejects = classify(landed.filter(F.col("reason").isNotNull()), load_table(spark, tables, "feed_rules"))
     return rejects.select("load_date", "rel_path", "member", "feed", "reason", "repaired_on")
+
+
+def run_load_reject_report(spark: SparkSession, tables: str, target: str) -> None:
+    """Write the report by load day."""
+    write_snapshot(load_reject_report(spark, tables), target, delivery_days(spark, tables))

@@ -14,6 +14,7 @@ from dropload.functions.paths import file_name
 from dropload.functions.values import int64_text
 from dropload.operators.lookup import maybe_broadcast
 from dropload.session import load_table
+from dropload.sinks.bookfiles import write_workbook_csv
 from dropload.sinks.writers import write_csv, write_snapshot
 from dropload.sources.drop import deliveries, delivery_days
 from dropload.sources.workbooks import workbook_catalog, workbook_grid
@@ -63,9 +64,11 @@ def market_xlsx_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return bind_first_sheet(market_files(spark, tables), MARKET_COLUMNS)
 
 
-def run_market_snapshot(spark: SparkSession, tables: str, target: str) -> None:
-    """All market workbooks of a day go into that day's partition, written once."""
-    write_snapshot(market_xlsx_snapshot(spark, tables), target, delivery_days(spark, tables))
+def run_market_snapshot(spark: SparkSession, tables: str, target: str, failures: str) -> None:
+    """All market workbooks of a day as that day's snapshot, and those that cannot be read."""
+    days = delivery_days(spark, tables)
+    write_snapshot(market_xlsx_snapshot(spark, tables), target, days)
+    write_snapshot(unreadable_workbooks(market_files(spark, tables)), failures, days)
 
 
 def market_share_by_brand(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,9 +103,15 @@ def workbook_header_export(spark: SparkSession, tables: str) -> DataFrame:
                         F.get("names", F.col("at")).alias("name"), "value")
 
 
-def unreadable_workbooks(spark: SparkSession, tables: str) -> DataFrame:
+def run_workbook_csv_export(spark: SparkSession, tables: str, target: str, failures: str) -> None:
+    """A UTF-8 CSV file per workbook, with its own header and numbered rows, and the workbooks that cannot be read."""
+    report = write_workbook_csv(xlsx_files(spark, tables), target)
+    write_snapshot(report.filter("error is not null").drop("data_rows"), failures, delivery_days(spark, tables))
+
+
+def unreadable_workbooks(files: DataFrame) -> DataFrame:
     """Workbooks that do not decode, with the error."""
-    return workbook_catalog(xlsx_files(spark, tables)).filter(F.col("error").isNotNull()).select("rel_path", "load_date", "error")
+    return workbook_catalog(files).filter(F.col("error").isNotNull()).select("rel_path", "load_date", "error")
 
 
 def xlsx_sheet_catalog(spark: SparkSession, tables: str) -> DataFrame:

@@ -181,6 +181,12 @@ def xml_document_audit(spark: SparkSession, tables: str) -> DataFrame:
     return zips.unionByName(xml_audit(plain)).drop("error")
 
 
+def run_document_quarantine(spark: SparkSession, tables: str, quarantine: str) -> None:
+    """List the XML documents that are not well-formed by load day, so that a load can leave them out."""
+    broken = xml_document_audit(spark, tables).filter(~F.col("well_formed"))
+    write_snapshot(broken, quarantine, delivery_days(spark, tables))
+
+
 def xml_inferred_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Column types each zipped XML feed would get from inference over all its rows."""
     from dropload.plans.manifest import classify

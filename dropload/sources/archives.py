@@ -4,8 +4,8 @@ Decompression runs in ``mapInArrow`` on the executors, one archive at a time,
 so parallelism comes from the number of archives.  An archive is readable when
 its central directory can be read and every member decompresses with a
 matching CRC; otherwise it yields a single report row and no members.  Members
-are checked block by block and then read one at a time, so an archive's size
-does not matter.  Only a caller's ``max_member_bytes`` rejects large members.
+of a large archive are checked block by block and then read one at a time, so
+its size does not matter.  Only a caller's ``max_member_bytes`` rejects large members.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 _BATCH_BYTES = 32 * 1024 * 1024
 _CHECK_BYTES = 1024 * 1024
+#: Decompressed bytes of one archive that are held between its check and their use.
+KEPT_BYTES = 64 * 1024 * 1024
 
 MEMBER_SCHEMA = (
     "rel_path string, load_date date, member string, member_index int, size bigint, "
@@ -28,7 +30,11 @@ MEMBER_SCHEMA = (
 
 
 def open_members(blob: bytes, max_member_bytes: int | None = None):
-    """Return (iterator of (name, index, bytes), None) or (None, error)."""
+    """Return (iterator of (name, index, bytes), None) or (None, error).
+
+    All members are checked before the first is handed out.  Those that fit
+    into ``KEPT_BYTES`` together are kept from the check, so they are decompressed once.
+    """
     if not blob:
         return None, "empty file"
     try:
@@ -37,16 +43,20 @@ def open_members(blob: bytes, max_member_bytes: int | None = None):
     except Exception as exc:  # unreadable directory
         return None, f"bad archive: {exc}"
     files = [(i, info) for i, info in enumerate(infos) if not info.is_dir()]
-    for _, info in files:
+    kept, room = {}, KEPT_BYTES
+    for i, info in files:
         if max_member_bytes is not None and info.file_size > max_member_bytes:
             return None, f"member {info.filename} exceeds {max_member_bytes} bytes"
         try:
             with zf.open(info) as member:
+                if info.file_size <= room:
+                    kept[i] = member.read()
+                    room -= len(kept[i])
                 while member.read(_CHECK_BYTES):
                     pass
         except Exception as exc:  # CRC mismatch, truncated data
             return None, f"bad member {info.filename}: {exc}"
-    return ((info.filename, i, zf.read(info)) for i, info in files), None
+    return ((info.filename, i, kept.pop(i) if i in kept else zf.read(info)) for i, info in files), None
 
 
 def _expand(batches, max_member_bytes: int | None, with_content: bool):

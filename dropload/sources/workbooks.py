@@ -298,7 +298,7 @@ def read_xlsb(blob: bytes, first_sheet_only: bool = False):
 
 # ---------------------------------------------------------------- Spark stages
 
-def _with_blank_rows(rows):
+def with_blank_rows(rows):
     """``rows`` with an empty one for each row number that a sheet leaves out."""
     expected = 1
     for row_no, cells in rows:
@@ -325,7 +325,7 @@ def _grid_stream(batches, binary: bool, first_sheet_only: bool, blank_rows: bool
                 book = before = 0
                 for si, (name, rows) in enumerate(reader(blob or b"", first_sheet_only), start=1):
                     pos = last = 0
-                    for row_no, cells in _with_blank_rows(rows) if blank_rows else rows:
+                    for row_no, cells in with_blank_rows(rows) if blank_rows else rows:
                         if not cells and not blank_rows:
                             continue
                         if any(text is not None for text in cells.values()):

@@ -1,12 +1,14 @@
 """Feeds, workbooks and rejects of small made-up deliveries, by their stated results."""
 
 import datetime
+import os
 
 from pyspark.sql import functions as F
 
 from dropload.plans.archived import archived_feed_load, run_archived_feed_load
-from dropload.plans.rejects import load_reject_report
-from dropload.plans.workbooks import build_indexed_sheets, workbook_header_export
+from dropload.plans.rejects import load_reject_report, run_load_reject_report
+from dropload.plans.workbooks import build_indexed_sheets, run_workbook_csv_export, workbook_header_export
+from dropload.plans.xmlfeeds import run_document_quarantine
 from dropload.sinks.writers import read_snapshot
 from tests.builders import write_drop, zip_bytes
 
@@ -90,3 +92,22 @@ def test_blank_workbook_rows_keep_their_place(spark, tmp_tables):
                                   "rel_path string, load_date date, content binary")
     rows = build_indexed_sheets(files, ["id"], binary=False).orderBy("idx").select("idx", F.col("id"))
     assert [tuple(r) for r in rows.collect()] == [(0, None), (1, None), (2, "1")]
+
+
+def test_each_workbook_becomes_a_csv_file(spark, tmp_tables):
+    book = workbook({}, {1: ["id", "nome, ç"], 3: ["1", 'a "b"'], 9: []}, {1: ["id"], 2: ["2", "y", "z"]})
+    write_drop(tmp_tables, [("/b 1.xlsx", "2026-10-01", book), ("/x/b.XLSX", "2026-10-02", book[:200]), ("/x/e.xlsx", "2026-10-02", workbook({}))])
+    for _ in range(2):
+        run_workbook_csv_export(spark, tmp_tables, f"{tmp_tables}/csv", f"{tmp_tables}/failures")
+    with open(f"{tmp_tables}/csv/2026-10-01/b 1.xlsx.csv", encoding="utf-8", newline="") as file:
+        assert file.read() == ',id,"nome, ç",\n0,,,\n1,1,"a ""b""",\n2,id,,\n3,2,y,z\n'
+    assert sorted(os.listdir(f"{tmp_tables}/csv/2026-10-02/x")) == ["e.xlsx.csv"]
+    assert [(r.load_date, r.rel_path) for r in read_snapshot(spark, f"{tmp_tables}/failures").collect()] == [(day(2), "/x/b.XLSX")]
+
+
+def test_reports_are_written_by_load_day(spark, tmp_tables):
+    write_drop(tmp_tables, [(COST, "2026-10-01", zip_bytes({"a.xml": b"<r>", "b.xml": b"<r/>"})), (COST, "2026-10-02", b"")], feed_rules=RULES)
+    run_load_reject_report(spark, tmp_tables, f"{tmp_tables}/rejects")
+    assert sorted((r.load_date, r.reason) for r in read_snapshot(spark, f"{tmp_tables}/rejects").collect()) == [(day(1), "malformed"), (day(2), "empty")]
+    run_document_quarantine(spark, tmp_tables, f"{tmp_tables}/documents")
+    assert [(r.load_date, r.member) for r in read_snapshot(spark, f"{tmp_tables}/documents").collect()] == [(day(1), "a.xml")]
