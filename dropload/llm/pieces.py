@@ -28,6 +28,8 @@ from dropload.llm.tables import read_table
 
 #: Stands for a space inside pieces.
 BLANK = "▁"
+#: A text that all usual normalisations would change.
+UNCHANGED = "\ufb01  \uff21\t "
 #: Units whose ids a task remembers before it starts afresh, and texts that it hands on at once.
 REMEMBERED = 250_000
 PAIRS_REMEMBERED = 300_000
@@ -48,10 +50,12 @@ class PieceVocabulary:
 
 
 def read_vocabulary(file: str) -> PieceVocabulary:
-    """Read a ``.model`` file.  Models that join words into one piece are not supported."""
+    """Read a ``.model`` file.  Models that change texts first, or join words into one piece, are not supported."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=file)
+    if model.normalize(UNCHANGED) != BLANK + UNCHANGED.replace(" ", BLANK):
+        raise ValueError("models that normalise texts are not supported")
     ids = range(model.get_piece_size())
     pieces, scores = [model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids]
     special = frozenset(i for i in ids if model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))

@@ -116,12 +116,12 @@ def write_shards(docs: DataFrame, target: str, shards: int, key: str = "doc_id",
 
     Fails if ``target`` exists.  All columns are kept.
     """
-    number, shard = free_name(docs, "row_id"), free_name(docs, "shard")
+    number, shard, slot = (free_name(docs, name) for name in ("row_id", "shard", "slot"))
     rows = saved(docs)
     placed = assign_shards(rows, shards, key, text).select(
-        F.col("row_id").alias(number), F.col("shard").alias(shard), F.col("slot").alias("_slot"))
+        F.col("row_id").alias(number), F.col("shard").alias(shard), F.col("slot").alias(slot))
     (rows.withColumn(number, F.monotonically_increasing_id()).join(placed, number).drop(number)
-     .hint("rebalance", shard).sortWithinPartitions(shard, "_slot").drop("_slot").write.partitionBy(shard).parquet(target))
+     .hint("rebalance", shard).sortWithinPartitions(shard, slot).drop(slot).write.partitionBy(shard).parquet(target))
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,7 +29,8 @@ def test_few_or_equal_rows(spark, texts):
 
 def test_written_shards_keep_all_columns(spark, tmp_path):
     texts = [prose(i, 20) for i in range(60)]
-    write_shards(documents(spark, texts).drop("shard"), str(tmp_path / "out"), 4)
+    docs = documents(spark, texts).drop("shard").withColumnRenamed("score", "_slot").withColumnRenamed("lang", "slot")
+    write_shards(docs, str(tmp_path / "out"), 4)
     back = spark.read.parquet(str(tmp_path / "out"))
     assert {r["doc_id"]: r["text"] for r in back.collect()} == dict(enumerate(texts))
-    assert {"lang", "score", "key", "shard"} <= set(back.columns)
+    assert {"slot", "_slot", "key", "shard"} <= set(back.columns)
