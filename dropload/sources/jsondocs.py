@@ -64,9 +64,9 @@ def _items(text: str, at: int, end: str, item: Callable[[int], int]) -> int:
 def cut_envelope(text: str, key: str = ENVELOPE, part_chars: int = PART_CHARS) -> tuple[str, int, list[tuple[int, str]]]:
     """A document's status, its number of records, and the records as JSON arrays with the position of their first one.
 
-    status is 'malformed' (not JSON, nested too
-    deeply, or with a number too long to be read), 'no_envelope' (the top level is not an
-    object whose ``key`` holds an array), 'empty' (the array has no elements) or 'ok'.
+    status is 'malformed' (not JSON, nested too deeply, or with a number too long
+    to be read), 'no_envelope' (the top level is not an object whose ``key`` holds
+    an array), 'empty' (the array has no elements) or 'ok'.
     """
     repeated: list[bool] = []
     scan = _value_scanner(repeated)

@@ -1,8 +1,18 @@
 """Changes between deliveries of the same archive, on small made-up deliveries."""
 
-import datetime
+import io
+import json
+import re
+import xml.etree.ElementTree as ET
+import zipfile
+from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
+
+from dropload.plans.history import DATASETS
 from dropload.plans.redeliveries import redelivery_changes
+from dropload.plans.xmlfeeds import ROW_TAGS
 from tests.builders import write_drop, zip_bytes
 
 COST, STOCK = "/comissao/tabela_zfat_1.zip", "/historico/hist_estoque_1_1.zip"
@@ -47,7 +57,39 @@ def test_no_path_delivered_again(spark, tmp_tables):
     assert changes(spark, tmp_tables, [(COST, "2026-10-01", xml("<a>1</a>"))]) == []
 
 
-def test_equal_days_keep_everything(spark, odd):
-    rows = redelivery_changes(spark, odd).collect()
-    assert rows and all(r.previous_date < r.load_date and min(r.added, r.removed, r.kept) >= 0 for r in rows)
-    assert isinstance(rows[0].load_date, datetime.date)
+def plain(folder):
+    """The same counts with one Counter per archive, on one machine."""
+    rules = [(r["feed"], re.compile(re.escape(r["pattern"]).replace(r"\*", "[^/]*"))) for r in pq.read_table(f"{folder}/feed_rules.parquet").to_pylist()]
+    archives = {}
+    for r in pq.read_table(f"{folder}/drop_files.parquet").to_pylist():
+        feed = next((f for f, pattern in rules if pattern.fullmatch(r["rel_path"])), None)
+        if feed not in ROW_TAGS and feed not in DATASETS:
+            continue
+        try:
+            with zipfile.ZipFile(io.BytesIO(r["content"])) as zf:
+                members = {n: zf.read(n) for n in zf.namelist() if not n.endswith("/")}
+        except Exception:
+            continue
+        found = Counter()
+        for name, data in members.items():
+            try:
+                if feed in DATASETS and name.lower().endswith(".json"):
+                    records = json.loads(data)["T_DADOS"]
+                    found.update(frozenset((k, type(v) is str, v) for k, v in x.items() if v is not None) for x in records)
+                elif feed in ROW_TAGS and name.lower().endswith(".xml"):
+                    records = ET.fromstring(data).iter(ROW_TAGS[feed])
+                    found.update([frozenset({c.tag: c.text for c in x}.items() - {(c.tag, None) for c in x}) for x in records])
+            except (ValueError, KeyError, TypeError, ET.ParseError):
+                pass
+        archives.setdefault((feed, r["rel_path"]), {})[r["load_date"]] = found
+    for (feed, path), days in archives.items():
+        for old, new in zip(sorted(days), sorted(days)[1:]):
+            kept = (days[old] & days[new]).total()
+            yield feed, path, new, old, days[new].total() - kept, days[old].total() - kept, kept
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.1"])
+def test_changes_equal_a_plain_version(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    want = sorted(plain(folder))
+    assert want and sorted(tuple(r) for r in redelivery_changes(spark, folder).collect()) == want
