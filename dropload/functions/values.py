@@ -67,3 +67,13 @@ def ean13_valid(ean: Column) -> Column:
     s = sum((_digit(ean, i + 1) * (1 if i % 2 == 0 else 3) for i in range(12)), F.lit(0))
     check = (F.lit(10) - s % 10) % 10
     return F.when(is_digits(ean, 13), check == _digit(ean, 13)).otherwise(F.lit(False))
+
+
+def exact(number: Column, digits: int = 24) -> Column:
+    """A number as a decimal with six places, for arithmetic without rounding; null if it has more than ``digits`` digits."""
+    return number.try_cast(f"decimal({digits},6)")
+
+
+def date_text(text: Column) -> Column:
+    """The day that eight digits yyyymmdd name, else null."""
+    return F.when(is_digits(text, 8), F.try_to_date(text, "yyyyMMdd"))

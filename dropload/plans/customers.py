@@ -42,9 +42,13 @@ def customer_master_current(spark: SparkSession, tables: str) -> DataFrame:
 
 def customer_history_scd(spark: SparkSession, tables: str) -> DataFrame:
     """Validity-dated versions: a new version opens only when a tracked value changes."""
+    return build_history(customer_versions(spark, tables))
+
+
+def build_history(versions: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
-    daily = latest_by(customer_versions(spark, tables), ["codigo", "load_date"], version_order()[1:])
+    daily = latest_by(versions, ["codigo", "load_date"], version_order()[1:])
     by_day = Window.partitionBy("codigo").orderBy("load_date")
     same = None
     for c in TRACKED:

@@ -70,6 +70,12 @@ def read_snapshot(spark: SparkSession, path: str, load_date=None) -> DataFrame:
     return rows.join(F.broadcast(valid), ["load_date", RUN], "left_semi").select(*columns)
 
 
+def snapshot_days(spark: SparkSession, path: str) -> list[date]:
+    """The load days that runs have written to a snapshot table, those without rows included."""
+    marks = spark.read.parquet(f"{path.rstrip('/')}/days").select("load_date").distinct().dropna()
+    return sorted(r[0] for r in marks.collect())
+
+
 def with_global_index(df: DataFrame, order: list, name: str = "idx", start: int = 0) -> DataFrame:
     """Number rows of ``df`` by ``order`` across all partitions without one-task windows.
 
@@ -106,6 +112,15 @@ def write_lines(lines: DataFrame, path: str, line_sep: str = "\r\n", single_file
     out.write.mode("overwrite" if replace else "errorifexists").option("lineSep", line_sep).text(path)
 
 
+def write_line_files(lines: DataFrame, path: str, key: str, order: str, line_sep: str = "\r\n", replace: bool = False) -> None:
+    """Write the column ``value`` as one text file per ``key``, in a folder of its own, by ``order``.
+
+    An existing target is an error unless ``replace`` is asked for.
+    """
+    files = lines.repartition(key).sortWithinPartitions(key, order).select(key, "value")
+    files.write.mode("overwrite" if replace else "errorifexists").partitionBy(key).option("lineSep", line_sep).text(path)
+
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
