@@ -21,6 +21,7 @@ import struct
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,18 +64,34 @@ def parse_header(head: bytes):
     return header_len, record_len, stated, last, fields
 
 
-def typed_text(cell: str, ftype: str):
-    """One field's characters as text by the rules above."""
-    s = cell.strip(" ")
-    if s == "" or s == "?" or s.strip("\x00") == "":
-        return None
-    t = ftype.upper()
-    if t == "L":
-        c = s.upper()
-        return "true" if c in ("T", "Y") else "false" if c in ("F", "N") else None
-    if t == "D":
-        return f"{s[0:4]}-{s[4:6]}-{s[6:8]}" if len(s) == 8 and s.isdigit() else s
-    return s
+#: The character of each cp1252 byte in UTF-8, padded to three bytes, and its length there.
+_UTF8 = [bytes([b]).decode("cp1252", "replace").encode() for b in range(256)]
+_UTF8_BYTES = np.frombuffer(b"".join(u.ljust(3, b"\0") for u in _UTF8), np.uint8).reshape(256, 3)
+_UTF8_LENGTHS = np.array([len(u) for u in _UTF8], np.uint8)
+
+
+def cell_texts(block: np.ndarray) -> pa.Array:
+    """Each row of cp1252 bytes as text, all rows at once."""
+    n, width = block.shape
+    if (block < 0x80).all():
+        data, offsets = np.ascontiguousarray(block), np.arange(n + 1, dtype=np.int32) * width
+    else:
+        lengths = _UTF8_LENGTHS[block]
+        data = _UTF8_BYTES[block][np.arange(3) < lengths[..., None]]
+        offsets = np.concatenate([[0], lengths.sum(axis=1, dtype=np.int64).cumsum()])
+    return pa.StringArray.from_buffers(n, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
+
+def typed_texts(block: np.ndarray, ftype: str) -> pa.Array:
+    """One field of many records as text by the rules above."""
+    text, none = pc.utf8_trim(cell_texts(block), " "), pa.scalar(None, pa.string())
+    text = pc.if_else(pc.match_substring_regex(text, r"^(\x00*|\?)$"), none, text)
+    if ftype.upper() == "L":
+        yes, no = (pc.is_in(text, pa.array(letters)) for letters in (["T", "t", "Y", "y"], ["F", "f", "N", "n"]))
+        return pc.if_else(yes, "true", pc.if_else(no, "false", none))
+    if ftype.upper() == "D":
+        return pc.replace_substring_regex(text, r"^([0-9]{4})([0-9]{2})([0-9]{2})$", r"\1-\2-\3")
+    return text
 
 
 def _info_stream(batches):
@@ -123,10 +140,13 @@ def _u(content: Column, pos: int, n: int) -> Column:
     return total
 
 
-def header_numbers(files: DataFrame) -> DataFrame:
-    """Add stated, header_len, record_len, present (whole records in the bytes, capped) and complete."""
+def header_numbers(files: DataFrame, size: Column | None = None) -> DataFrame:
+    """Add stated, header_len, record_len, present (whole records in the bytes, capped) and complete.
+
+    ``size`` is the file's size where ``content`` holds only its beginning.
+    """
     c = F.col("content")
-    size = F.octet_length(c).cast("bigint")
+    size = F.octet_length(c).cast("bigint") if size is None else size
     out = files.withColumn("stated", _u(c, 5, 4)).withColumn("header_len", _u(c, 9, 2)).withColumn(
         "record_len", _u(c, 11, 2)
     )
@@ -137,45 +157,33 @@ def header_numbers(files: DataFrame) -> DataFrame:
     )
 
 
+def decode_records(head: bytes, piece: bytes, first: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Numbers, field names and values of the live records in ``piece``, whose first record follows ``first`` others."""
+    _, record_len, _, _, fields = parse_header(head)
+    n = len(piece) // record_len if record_len else 0
+    records = np.frombuffer(piece, np.uint8, count=n * record_len).reshape(n, record_len or 1)
+    live = np.nonzero(records[:, 0] != 0x2A)[0]
+    records, n, k = records[live], len(live), len(fields)
+    columns = [typed_texts(records[:, offset:offset + length], ftype) for _, ftype, length, _, offset in fields]
+    by_record = (np.arange(n)[:, None] + np.arange(k) * n).ravel()
+    ends = pa.array(np.arange(n + 1) * k, pa.int32())
+    values = pa.concat_arrays([pa.array([], pa.string()), *columns]).take(pa.array(by_record))
+    names = pa.array([f[0] for f in fields], pa.string()).take(pa.array(np.tile(np.arange(k), n)))
+    return live + first + 1, pa.ListArray.from_arrays(ends, names), pa.ListArray.from_arrays(ends, values)
+
+
 def _records_stream(batches):
-    schema = pa.schema([
-        ("rel_path", pa.string()), ("load_date", pa.date32()), ("record_no", pa.int64()),
-        ("names", pa.list_(pa.string())), ("values", pa.list_(pa.string())),
-    ])
-    headers: dict = {}
     for batch in batches:
-        d = batch.to_pydict()
-        out = {n: [] for n in schema.names}
-        for path, day, head, first, piece in zip(d["rel_path"], d["load_date"], d["head"], d["first"], d["piece"]):
-            key = (path, day)
-            if key not in headers:
-                if len(headers) > 1000:
-                    headers.clear()
-                try:
-                    headers[key] = parse_header(head)
-                except ValueError:  # reported by dbf_truncated
-                    headers[key] = None
-            if headers[key] is None:
-                continue
-            _, record_len, _, _, fields = headers[key]
-            n = len(piece) // record_len if record_len else 0
-            if n == 0:
+        for i in range(batch.num_rows):
+            path, day, head, first, piece = (batch.column(c)[i].as_py() for c in ("rel_path", "load_date", "head", "first", "piece"))
+            try:
+                numbers, names, values = decode_records(head, piece, first)
+            except ValueError:  # reported by dbf_truncated
                 continue
-            arr = np.frombuffer(piece, dtype=np.uint8, count=n * record_len).reshape(n, record_len)
-            live = np.nonzero(arr[:, 0] != 0x2A)[0]
-            names = [f[0] for f in fields]
-            cols = []
-            for name, ftype, length, _, offset in fields:
-                block = arr[live, offset:offset + length]
-                text, width = block.tobytes().decode("cp1252", "replace"), block.shape[1]  # one character a byte
-                cols.append([typed_text(text[i * width:(i + 1) * width], ftype) for i in range(len(live))])
-            for j, i in enumerate(live):
-                out["rel_path"].append(path)
-                out["load_date"].append(day)
-                out["record_no"].append(int(first + i + 1))
-                out["names"].append(names)
-                out["values"].append([col[j] for col in cols])
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+            n = len(numbers)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([path] * n, pa.string()), pa.array([day] * n, pa.date32()), pa.array(numbers, pa.int64()), names, values],
+                ["rel_path", "load_date", "record_no", "names", "values"])
 
 
 def dbf_records(files: DataFrame, range_records: int = DEFAULT_RANGE_RECORDS,
