@@ -1,15 +1,17 @@
 """Exact similarity join of texts by the Jaccard similarity of their word shingles.
 
-Shingles are indexed once, packed by hash range, which gives every shingle's
-number of holders.  Texts whose shingles are mostly theirs alone can have no
-partner and drop out.  The others are listed under their rarest shingles only:
-a text skips the list positions from which it could no longer share enough.
+A text's shingles are dealt over parts by their hash.  Two similar texts differ in
+few shingles, and each of these touches one part, so most parts hold exactly the
+same in both.  A text is listed under the contents of its fullest parts, as many as
+the differences could spoil and one more.  Texts of a common vocabulary share many
+single shingles by chance, but hardly ever the whole content of a part, so the lists
+grow with the number of near copies and not with the square of the corpus.
 
 Lists are merged under one of their sets, the leader.  All pairs of a merged list
 are compared inside the tasks, each under the first leader that both sets have
 in common, and leave only each set's number of partners and what it is connected
-to.  A long list is cut into blocks by size and by the share of unshared
-shingles; each pair of blocks that can hold similar sets is a group of its own.
+to.  A long list is cut into blocks by size; each pair of blocks that can hold
+similar sets is a group of its own.
 """
 
 from __future__ import annotations
@@ -24,16 +26,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropload.llm.tables import read_table, saved
+from dropload.operators.lookup import maybe_broadcast
 
 SHINGLE = 5
 #: Least similarity in percent.
 SIMILAR = 80
-#: Text bytes that one hash range of the index should answer for, and that are cut into shingles at once.
-RANGE_BYTES, SLICE_BYTES = 6_000_000, 8_000_000
+#: Text bytes that one hash range of the index should answer for, that are indexed at once, and that are cut into shingles at once.
+RANGE_BYTES, SLICE_BYTES, CUT_BYTES = 12_000_000, 8_000_000, 500_000
+#: Shingles that a part holds on average, and parts that every text has beyond that.
+PART_SHINGLES, MORE_PARTS = 3, 8
 #: Shingles compared in one task at a time, on average, and those that a set counts for at least.
 BLOCK_SHINGLES, LEAST_WEIGHT = 1_000_000, 100
+#: Keys of texts to compare that are broadcast at most; beyond that the texts are shuffled.
+BROADCAST_KEYS = 1_000_000
 #: Pairs of sets, and holders looked up, that are in memory at a time.
 STRIP_CELLS = 4_000_000
+#: Least sizes of the size classes: similar sets are in the same class or in adjacent ones.
+CLASSES = [1]
+while CLASSES[-1] < 2**40:
+    CLASSES.append(CLASSES[-1] * 100 // SIMILAR + 1)
 MIX = np.random.default_rng(1).integers(1, 2**63, SHINGLE + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -66,44 +77,96 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     return sets
 
 
-def _shared_shingles(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Each distinct set of a slice with its texts' keys and, when they may suffice for a partner, its shared shingles.
+def set_names(sets: list[np.ndarray]) -> np.ndarray:
+    """A number for each set, equal for equal sets."""
+    return np.array([(s * MIX[0] ^ (s >> np.uint64(17))).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64).view(np.int64)
 
-    Returns set_id (equal for equal sets), n (shingles), docs (array of keys)
-    and shingles (those that other sets also have, rarest first; null when they
-    are too few).
+
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of sorted sets, and the position of the set that each belongs to.
+
+    Any two similar sets have one in common.  They meet in the group of their
+    size class or, when their classes differ, in that of the smaller set, where
+    both have the same number of parts.  Fuller parts come first.
     """
+    sizes = np.array([len(s) for s in sets], np.int64)
+    values = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    row, mixed, classes = np.repeat(np.arange(len(sets)), sizes), _scrambled(values), np.array(CLASSES)
+    own_class = np.searchsorted(classes, sizes, side="right") - 1
+    found, holders = [], []
+    for lower in (0, 1):
+        group = own_class - lower
+        largest = classes[own_class] - 1 if lower else sizes * 100 // SIMILAR  # of the sets it can meet here
+        needed = np.where((group >= 0) & (sizes > 0), (sizes + largest) * (100 - SIMILAR) // (100 + SIMILAR) + 1, 0)
+        parts = classes[np.maximum(group, 0) + 1] // PART_SHINGLES + MORE_PARTS
+        part = ((values >> np.uint64(32)) * parts[row].astype(np.uint64)) >> np.uint64(32)
+        begins = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (part[1:] != part[:-1]))[:len(row)])
+        if not len(begins):
+            continue
+        holder, filled = row[begins], part[begins]
+        content = np.add.reduceat(mixed, begins)
+        place = group.astype(np.uint64) * MIX[2]
+        signed = _scrambled(content + filled * MIX[1] + place[holder])
+        order = np.lexsort((signed, begins - np.append(begins[1:], len(row)), holder))
+        times = np.bincount(holder, minlength=len(sets))
+        rank = np.arange(len(order)) - (np.cumsum(times) - times)[holder]
+        kept = rank < needed[holder]
+        found.append(signed[order][kept])
+        holders.append(holder[kept])
+        for one in np.flatnonzero(needed > times):  # empty parts come last
+            empty = np.setdiff1d(np.arange(parts[one], dtype=np.uint64), filled[holder == one])
+            last = np.sort(_scrambled(empty * MIX[1] + place[one]))[:needed[one] - times[one]]
+            found.append(last)
+            holders.append(np.full(len(last), one))
+    return np.concatenate([*found, np.zeros(0, np.uint64)]), np.concatenate([*holders, np.zeros(0, np.int64)])
+
+
+def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``size`` characters in column 1 and of at most 50,000 rows."""
+    lengths, start = np.cumsum([len(t.as_py() or "") for t in batch.column(1)]), 0
+    while start < batch.num_rows:
+        before = lengths[start - 1] if start else 0
+        stop = min(max(start + 1, int(np.searchsorted(lengths, before + size))), batch.num_rows, start + 50_000)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def _listed_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Each distinct set of a slice: set_id (equal for equal sets), n (shingles), docs (its texts' keys) and
+    signatures (those that other sets also have)."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    bits = int(np.clip(np.ceil(np.log2(max(1, size / RANGE_BYTES))), 8, 20))
+    bits = int(np.clip(np.ceil(np.log2(max(1, size / RANGE_BYTES))), 6, 20))
     kind = docs.select(key).schema[0].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 36
         for batch in batches:
-            lengths = np.cumsum([len(t.as_py() or "") for t in batch.column(1)])
-            start = 0
-            while start < batch.num_rows:
-                before = lengths[start - 1] if start else 0
-                stop = min(max(start + 1, int(np.searchsorted(lengths, before + SLICE_BYTES))), batch.num_rows, start + 50_000)
-                yield _packed(batch.slice(start, stop - start), number, bits)
-                number += stop - start
-                start = stop
+            for rows in _slices(batch, SLICE_BYTES):
+                yield _packed(rows, number, bits)
+                number += rows.num_rows
 
     def _packed(rows: pa.RecordBatch, number: int, bits: int) -> pa.RecordBatch:
-        sets = shingle_sets(rows.column(1).to_pylist())
-        names = np.array([(s * MIX[0] ^ (s >> np.uint64(17))).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)
+        names, sizes, signed, holders, done = [], [], [], [], 0
+        for few in _slices(rows, CUT_BYTES):
+            sets = shingle_sets(few.column(1).to_pylist())
+            values, holder = signatures(sets)
+            names.append(set_names(sets))
+            sizes += [len(s) for s in sets]
+            signed.append(values)
+            holders.append(holder + done)
+            done += len(sets)
+        names, signed, holders = np.concatenate(names), np.concatenate(signed), np.concatenate(holders)
         _, first, own = np.unique(names, return_index=True, return_inverse=True)
-        sizes = np.array([len(s) for s in sets], np.int64)
-        shingles = np.concatenate([sets[i] for i in first]) if len(first) else np.zeros(0, np.uint64)
-        holders = np.repeat(np.arange(len(first), dtype=np.uint16), sizes[first])
-        order = np.argsort(shingles)
-        shingles, holders = shingles[order], holders[order]
-        part = (shingles >> np.uint64(64 - bits)).astype(np.int64)
-        low = (shingles >> np.uint64(32 - bits)).astype(np.uint32)
+        once = first[own[holders]] == holders
+        signed, holders = signed[once], own[holders[once]].astype(np.uint16)
+        order = np.argsort(signed)
+        signed, holders = signed[order], holders[order]
+        part = (signed >> np.uint64(64 - bits)).astype(np.int64)
+        low = (signed >> np.uint64(32 - bits)).astype(np.uint32)
         parts, begins = np.unique(part, return_index=True)
         ends = np.append(begins[1:], len(part))
         n = len(parts)
-        texts = {"set_no": number + own, "set_id": names.view(np.int64), "n": sizes}
+        texts = {"set_no": number + own, "set_id": names, "n": sizes}
         listed = pa.StructArray.from_arrays([rows.column(0), *(pa.array(v, pa.int64()) for v in texts.values())], ["doc", *texts])
         home = number % (1 << bits)  # the texts' own row goes to any range
         return pa.record_batch([
@@ -113,37 +176,43 @@ def _shared_shingles(docs: DataFrame, key: str, text: str) -> DataFrame:
             pa.ListArray.from_arrays(pa.array([0] * (n + 1) + [len(listed)], pa.int32()), listed),
         ], ["part", "number", "low", "holders", "texts"])
 
-    def shared(group: pd.DataFrame) -> pd.DataFrame:
-        low = np.frombuffer(b"".join(group["low"]), np.uint32)
-        holders = [np.frombuffer(h, np.uint16).astype(np.int64) + n for h, n in zip(group["holders"], group["number"])]
-        holders = np.concatenate(holders)
+    def shared(group: pa.Table) -> pa.Table:
+        low = np.frombuffer(b"".join(group["low"].to_pylist()), np.uint32)
+        holders = np.concatenate([np.frombuffer(h, np.uint16).astype(np.int64) + n for h, n in zip(
+            group["holders"].to_pylist(), group["number"].to_pylist())])
         order = np.argsort(low, kind="stable")
         low, holders = low[order], holders[order]
-        _, place, times = np.unique(low, return_inverse=True, return_counts=True)
-        times = times[place]
-        many = times > 1
-        out = pd.DataFrame({"set_no": holders[many], "shingle": (int(group["part"].iloc[0]) << 32) + low[many].astype(np.int64),
-                            "times": times[many]})
-        texts = [t for row in group["texts"] for t in row]
-        if not texts:
-            return out.assign(doc=None, set_id=None, n=None)[SHARED]
-        return pd.concat([out, pd.DataFrame(texts)]).reindex(columns=SHARED)
+        same = low[1:] == low[:-1]
+        many = np.append(same, False) | np.append(False, same) if len(low) else np.zeros(0, bool)
+        signed = (group["part"][0].as_py() << 32) + low[many].astype(np.int64)
+        found = pa.table({"set_no": holders[many], "signature": signed})
+        texts = pa.Table.from_struct_array(pa.chunked_array([c.flatten() for c in group["texts"].chunks]))
+        return pa.concat_tables([found, texts], promote_options="default").select(["set_no", "signature", "doc", "set_id", "n"])
 
     packed = docs.select(F.col(key), F.col(text)).mapInArrow(
         index, f"part int, number long, low binary, holders binary, texts array<struct<doc:{kind},set_no:long,set_id:long,n:long>>")
-    found = packed.groupBy("part").applyInPandas(
-        shared, f"set_no long, shingle long, times long, doc {kind}, set_id long, n long")
-    sets = found.groupBy("set_no").agg(
+    found = packed.groupBy("part").applyInArrow(shared, f"set_no long, signature long, doc {kind}, set_id long, n long")
+    return found.groupBy("set_no").agg(
         F.max("set_id").alias("set_id"), F.max("n").alias("n"),
         F.collect_list(F.when(F.col("n").isNotNull(), F.struct("doc"))).alias("docs"),
-        F.collect_list(F.when(F.col("shingle").isNotNull(), F.struct("times", "shingle"))).alias("common"))
-    enough = (F.col("n") > 0) & (F.size("common") * 100 >= F.col("n") * SIMILAR)
-    return sets.select("set_id", "n", F.col("docs.doc").alias("docs"),
-                       F.when(enough, F.col("common")).alias("common")).withColumn(
-        "shingles", F.transform(F.array_sort("common"), lambda c: c["shingle"])).drop("common")
+        F.collect_list("signature").alias("signatures"),
+    ).select("set_id", "n", F.col("docs.doc").alias("docs"), "signatures")
 
 
-SHARED = ["set_no", "shingle", "times", "doc", "set_id", "n"]
+def _with_shingles(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
+    """set_id and shingles of the sets in ``wanted`` (set_id, and doc: the key of a text that has it, if not null)."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for few in _slices(batch, CUT_BYTES):
+                sets = shingle_sets(few.column(1).to_pylist())
+                ends = np.cumsum([0, *map(len, sets)])
+                shingles = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.record_batch([pa.array(set_names(sets)), shingles], ["set_id", "shingles"])
+
+    texts = docs.select(F.col(key), F.col(text))
+    keys = maybe_broadcast(wanted.select(F.col("doc").alias(key)), BROADCAST_KEYS)
+    texts = texts.join(keys, key, "left_semi").unionByName(texts.filter(F.col(key).isNull()))
+    return texts.mapInArrow(cut, "set_id long, shingles array<long>").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 class _Holders:
@@ -180,6 +249,24 @@ class _Holders:
 
 
 def _partners(group: pd.DataFrame) -> pd.DataFrame:
+    """:func:`_list_partners` of every merged list, or pair of blocks, in ``group``."""
+    group = group.sort_values("leader", kind="stable")
+    leader, ids, n, copies = (group[c].to_numpy() for c in ("leader", "set_id", "n", "copies"))
+    shingles, earlier = group["shingles"].to_numpy(), group["earlier"].to_numpy()
+    begins = np.flatnonzero(np.append(True, leader[1:] != leader[:-1]))
+    pairs, longer = [], []
+    for a, stop in zip(begins, np.append(begins[1:], len(group))):
+        if stop - a > 2 or group["low"].iloc[0] != group["high"].iloc[0]:
+            longer.append(_list_partners(group.iloc[a:stop]))
+        elif stop - a == 2 and not np.intersect1d(earlier[a], earlier[a + 1]).size:
+            both = np.intersect1d(shingles[a], shingles[a + 1], assume_unique=True).size
+            if both * 100 >= (n[a] + n[a + 1] - both) * SIMILAR:
+                pairs += [(ids[a], copies[a + 1], ids[a]), (ids[a + 1], copies[a], ids[a])]
+    few = pd.DataFrame(np.array(pairs, np.int64).reshape(-1, 3), columns=["set_id", "partners", "other"])
+    return pd.concat([few, *longer], ignore_index=True)
+
+
+def _list_partners(group: pd.DataFrame) -> pd.DataFrame:
     """Each set's number of similar texts in the other block, and a set that similar pairs connect it to.
 
     Pairs that also meet under an earlier leader are left to that one.
@@ -215,56 +302,52 @@ def _partners(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _blocks(pairs: DataFrame) -> DataFrame:
-    """For each leader whose list is too long for one task: the number of blocks of each kind of set (a map).
-
-    A kind is twice the size class, plus one for sets with so many shingles of
-    their own that no two of them can be similar.
-    """
-    weight = F.greatest(F.col("n") - F.col("alone"), F.lit(LEAST_WEIGHT))
-    kinds = pairs.groupBy("leader", _kind().alias("kind")).agg(F.sum(weight).alias("weight"))
+    """For each leader whose list is too long for one task: the number of blocks of each size class (a map)."""
+    weight = F.greatest(F.col("n"), F.lit(LEAST_WEIGHT))
+    kinds = pairs.groupBy("leader", _size_class().alias("kind")).agg(F.sum(weight).alias("weight"))
     parts = F.struct("kind", F.ceil(F.col("weight") * 2 / BLOCK_SHINGLES).cast("int").alias("parts"))
     return kinds.groupBy("leader").agg(F.sum("weight").alias("weight"), F.map_from_entries(F.collect_list(parts)).alias("blocks")).filter(
         F.col("weight") > BLOCK_SHINGLES).drop("weight")
 
 
-def _kind() -> Column:
+def _size_class() -> Column:
     # similar sets are in the same size class or in adjacent ones
-    size = F.floor(F.log(F.col("n")) / float(np.log(101 / SIMILAR))).cast("int")
-    own = F.col("alone") * 2 * SIMILAR > (F.col("n") - F.col("alone")) * (100 - SIMILAR)
-    return size * 2 + own.cast("int")
+    return F.floor(F.log(F.col("n")) / float(np.log(101 / SIMILAR))).cast("int")
+
+
+def merged_lists(sets: DataFrame) -> DataFrame:
+    """The leaders that each set of ``sets`` (set_id, n and signatures) is listed under: leader, set_id and n."""
+    lists = sets.select("set_id", "n", F.explode("signatures").alias("signature"))
+    leaders = lists.groupBy("signature").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).filter("leader < last")
+    return lists.join(leaders, "signature").select("leader", "set_id", "n").distinct()
 
 
-def similar_partners(sets: DataFrame) -> DataFrame:
+def similar_partners(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """How many texts of other sets each set is similar to, in portions to be added up: set_id, partners and other.
 
     The pairs (set_id, other) connect exactly what the similar pairs connect.
-    ``sets`` has one row for each distinct set: set_id, n, copies (texts with
-    this set) and shingles, as shared with others and rarest first.
+    ``pairs`` are merged lists; ``sets`` has set_id, copies (texts with this set) and shingles.
     """
-    alone = F.col("n") - F.size("shingles")
-    prefix = F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1 - alone
-    lists = sets.select("set_id", "n", alone.alias("alone"), F.explode(F.slice("shingles", F.lit(1), prefix.cast("int"))).alias("shingle"))
-    leaders = lists.groupBy("shingle").agg(
-        F.min(F.struct("alone", "set_id")).alias("first"), F.count("*").alias("holders")).filter("holders > 1")
-    pairs = saved(lists.join(leaders, "shingle").select(F.col("first.set_id").alias("leader"), "set_id", "n", "alone").distinct())
-
-    listed = pairs.groupBy("set_id").agg(F.sort_array(F.collect_list("leader")).alias("leaders")).join(sets, "set_id")
-    listed = listed.select("*", alone.alias("alone"), F.posexplode("leaders").alias("before", "leader"))
+    listed = pairs.groupBy("set_id", "n").agg(F.sort_array(F.collect_list("leader")).alias("leaders")).join(sets, "set_id")
+    listed = listed.select("*", F.posexplode("leaders").alias("before", "leader"))
     listed = listed.withColumn("earlier", F.slice("leaders", F.lit(1), F.col("before"))).join(
         F.broadcast(_blocks(pairs)), "leader", "left")  # one row for a million listed shingles at most
-    kind = _kind()
+    kind = _size_class()
     number = lambda kind, part: kind.cast("long") * 2**32 + part
-    facing = F.filter(F.map_keys("blocks"), lambda k: (F.abs(F.floor(k / 2) - F.floor(kind / 2)) <= 1) & (k % 2 + kind % 2 < 2))
+    facing = F.filter(F.map_keys("blocks"), lambda k: F.abs(k - kind) <= 1)
     others = F.flatten(F.transform(facing, lambda k: F.transform(
         F.sequence(F.lit(0), F.col("blocks")[k] - 1), lambda part: number(k, part))))
     own = number(kind, F.pmod(F.xxhash64("set_id"), F.col("blocks")[kind]))
     whole = F.col("blocks").isNull()
     placed = listed.withColumn("own", F.when(whole, F.lit(0).cast("long")).otherwise(own)).withColumn(
         "facing", F.explode(F.when(whole, F.array(F.lit(0).cast("long"))).otherwise(others)))
+    total = pairs.agg(F.sum(F.greatest(F.col("n"), F.lit(LEAST_WEIGHT)))).first()[0] or 0
+    together = F.pmod(F.xxhash64("leader"), F.lit(total * 2 // BLOCK_SHINGLES + 1))  # short lists share a task's group
     return placed.select(
+        whole.alias("whole"), F.when(whole, together).otherwise(F.col("leader")).alias("place"),
         "leader", F.least("own", "facing").alias("low"), F.greatest("own", "facing").alias("high"),
         (F.col("own") > F.col("facing")).cast("int").alias("side"), "set_id", "n", "copies", "shingles", "earlier",
-    ).groupBy("leader", "low", "high").applyInPandas(_partners, "set_id long, partners long, other long")
+    ).groupBy("whole", "place", "low", "high").applyInPandas(_partners, "set_id long, partners long, other long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -299,10 +382,12 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     similar to each other.  Null keys are grouped but never name a group of
     others.  Other columns are ignored.
     """
-    sets = saved(_shared_shingles(docs, key, text))
+    sets = saved(_listed_sets(docs, key, text))
     copies = sets.filter("n > 0").groupBy("set_id").agg(F.sum(F.size("docs")).alias("copies"))
-    distinct = saved(sets.filter("shingles is not null").dropDuplicates(["set_id"]).select("set_id", "n", "shingles").join(copies, "set_id"))
-    found = saved(similar_partners(distinct))
+    pairs = saved(merged_lists(sets.filter(F.size("signatures") > 0).dropDuplicates(["set_id"])))
+    wanted = sets.select("set_id", F.array_min("docs").alias("doc")).join(pairs, "set_id", "left_semi").groupBy("set_id").agg(
+        F.min("doc").alias("doc"))
+    found = saved(similar_partners(pairs, _with_shingles(docs, key, text, saved(wanted)).join(copies, "set_id")))
     roots = connected(found.select(F.col("set_id").alias("a"), F.col("other").alias("b")))
     partners = found.groupBy("set_id").agg(F.sum("partners").alias("partners"))
     links = copies.join(partners, "set_id", "left").select(

@@ -75,3 +75,17 @@ def test_long_lists_are_compared_in_bounded_groups(spark, monkeypatch):
     texts = [f"{shared} {prose(100 + i, 30)}" for i in range(150)]
     assert {r["n_links"] for r in similar_texts(documents(spark, texts)).collect()} == {0}
     assert sizes.value == 0
+
+def test_texts_of_one_vocabulary_are_hardly_compared(spark, monkeypatch):
+    compared, rows = similar_sets._partners, spark.sparkContext.accumulator(0)
+
+    def counted(group):
+        rows.add(len(group))
+        return compared(group)
+
+    monkeypatch.setattr(similar_sets, "_partners", counted)
+    rng, passages = random.Random(3), [prose(i, 40) for i in range(60)]  # nine in ten shingles are in other texts too
+    texts = [" ".join(rng.sample(passages, 10)) for _ in range(300)]
+    got = similar_texts(documents(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in got} == brute(texts)
+    assert rows.value < 20 * len(texts)
