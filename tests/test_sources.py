@@ -277,3 +277,20 @@ def test_large_xml_documents_stream(spark, monkeypatch):
     except ET.ParseError:
         raised = True
     assert raised
+
+
+def test_decoders_hand_on_few_values_at_once():
+    import datetime
+
+    import pyarrow as pa
+
+    from dropload.sources import jsondocs, xmldocs
+
+    row = "<r>" + "".join(f"<c{i}>x</c{i}>" for i in range(44)) + "</r>"
+    record = '{"A":"' + "x" * 990 + '"},'
+    blob = zip_bytes({"a.xml": f"<t>{row * 5000}</t>".encode(), "a.json": f'{{"T_DADOS":[{record * 12000}1]}}'.encode()})
+    files = pa.record_batch({"rel_path": ["/a.zip"] * 2, "load_date": [datetime.date(2026, 10, 1)] * 2, "content": [blob] * 2})
+    rows = [b.num_rows for b in xmldocs._archive_rows_stream([files], "r", False, None, None)]
+    assert sum(rows) == 10000 and max(rows) * 44 < 60_000
+    parts = list(jsondocs._cut_documents(jsondocs._archived_documents([files]), "T_DADOS", jsondocs.PART_CHARS))
+    assert max(b.nbytes for b in parts) < 6_000_000 and sum(b.nbytes for b in parts) > 20_000_000
