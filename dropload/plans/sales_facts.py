@@ -63,21 +63,24 @@ def add_lookups(spark: SparkSession, tables: str, sales: DataFrame) -> DataFrame
         date_text(F.col("DATA")).alias("date")).withColumn("day", F.when(F.col("date").isNotNull(), F.col("DATA").cast("bigint")))
     costs = cost_periods(cost_xml_snapshot(spark, tables)).groupBy("product").agg(
         F.collect_list(F.struct("since", "custo")).alias("costs"))
-    for lookup, keys in (
-        (customer_lookup(spark, tables), ["codigo"]), (representative_lookup(spark, tables), ["codigo", "distributor"]),
-        (costs, ["product"]), (price_versions(min_price_xml_snapshot(spark, tables)), ["product", "uf"]),
-    ):
-        sales = sales.join(maybe_broadcast(lookup, materialize=True), keys, "left")
 
     def latest(periods: str) -> Column:
         return F.array_max(F.filter(periods, lambda p: p["since"] <= day))
 
     price = F.array_max(F.filter("versions", lambda v: day.between(v["data_ini"], v["data_fim"])))
+    began = F.array_max(F.filter("began", lambda d: d <= F.col("date")))
+    # each lookup's array is left behind at once, so that later joins do not move it
+    for lookup, keys, name, value, done in (
+        (customer_lookup(spark, tables), ["codigo"], "customer_from", began, ["began", "date"]),
+        (representative_lookup(spark, tables), ["codigo", "distributor"], "vnd_cod", latest("assigned")["vnd_cod"],
+         ["assigned", "codigo", "distributor"]),
+        (costs, ["product"], "custo", latest("costs")["custo"], ["costs"]),
+        (price_versions(min_price_xml_snapshot(spark, tables)), ["product", "uf"], "preco_minimo", -price["negated"], ["versions"]),
+    ):
+        sales = sales.join(maybe_broadcast(lookup, materialize=True), keys, "left").withColumn(name, value).drop(*done)
     return sales.select(
         "load_date", "rel_path", "member", "DATA", "NF", "CLIENTE", "PROD_COD", "DISTRIBUIDORAID", "qtde", "VALOR", "brick",
-        F.array_max(F.filter("began", lambda d: d <= F.col("date"))).alias("customer_from"),
-        latest("assigned")["vnd_cod"].alias("vnd_cod"), latest("costs")["custo"].alias("custo"),
-        (-price["negated"]).alias("preco_minimo"))
+        "customer_from", "vnd_cod", "custo", "preco_minimo")
 
 
 def sales_fact_load(spark: SparkSession, tables: str) -> DataFrame:

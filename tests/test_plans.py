@@ -63,3 +63,21 @@ def test_copy_removal_moves_no_payloads(spark, data_dir):
     assert exchanges
     for block in exchanges:
         assert "content" not in block
+
+
+def test_archived_json_takes_one_python_pass(spark, sf001):
+    from dropload.plans import history, sales
+
+    for rows in (sales.sales_latest_deliveries(spark, sf001), history.stock_history_json_snapshot(spark, sf001)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
+def test_lookups_of_sales_leave_their_arrays_behind(spark, sf001, monkeypatch):
+    from dropload.plans import sales_facts
+
+    monkeypatch.setattr(sales_facts, "maybe_broadcast", lambda df, materialize: df.localCheckpoint().hint("merge"))
+    plan = _plan(sales_facts.sales_fact_load(spark, sf001))
+    moved = [part.split("Input")[1].split("\n")[0] for part in plan.split("\n\n") if ") Exchange" in part]
+    of_sales = [columns for columns in moved if "VALOR#" in columns]
+    assert len(of_sales) >= 3
+    assert not any(name in columns for columns in of_sales for name in ("began#", "assigned#", "costs#", "versions#"))
